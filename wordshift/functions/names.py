@@ -24,7 +24,7 @@ def name_fields(path: Column) -> Column:
 def year_from_name(path: Column) -> Column:
     """Third field from the end of the name, as text; NULL with fewer than three fields."""
     fields = name_fields(path)
-    return F.when(F.size(fields) >= 3, F.element_at(fields, -3))
+    return F.when(F.size(fields) >= 3, F.try_element_at(fields, F.lit(-3)))
 
 
 def parse_article_name(path: Column) -> Column:
@@ -32,13 +32,13 @@ def parse_article_name(path: Column) -> Column:
     at least four fields and starts with 'article'."""
     fields = name_fields(path)
     n = F.size(fields)
-    ok = (n >= 4) & (F.element_at(fields, 1) == "article")
+    ok = (n >= 4) & (F.try_element_at(fields, F.lit(1)) == "article")
     title = F.array_join(F.slice(fields, 2, n - 4), "_")
     return F.struct(
         F.when(ok, title).alias("title"),
-        F.when(ok, F.element_at(fields, -3)).alias("year"),
-        F.when(ok, F.element_at(fields, -2)).alias("month"),
-        F.when(ok, F.element_at(fields, -1)).alias("day"),
+        F.when(ok, F.try_element_at(fields, F.lit(-3))).alias("year"),
+        F.when(ok, F.try_element_at(fields, F.lit(-2))).alias("month"),
+        F.when(ok, F.try_element_at(fields, F.lit(-1))).alias("day"),
     )
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordshift.functions.text import strip_ws
+from wordshift.functions.text import WS_CLASS, strip_ws
 
-COUNT_PATTERN = r"\A[\t-\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*([+-]?[0-9]+)[\t-\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*\z"
+# An optional sign and ASCII digits, possibly padded with whitespace.
+COUNT_PATTERN = f"\\A[{WS_CLASS}]*([+-]?[0-9]+)[{WS_CLASS}]*\\z"
 
 
 def parse_count_line(line: Column) -> Column:
@@ -19,14 +20,19 @@ def parse_count_line(line: Column) -> Column:
     """
     fields = F.split(strip_ws(line), "\t", -1)
     two = F.size(fields) == 2
-    raw_count = F.element_at(fields, 2)
+    raw_count = F.try_element_at(fields, F.lit(2))
     digits = F.regexp_extract(raw_count, COUNT_PATTERN, 1)
     numeric = two & raw_count.rlike(COUNT_PATTERN)
-    value = F.try_cast(digits, "bigint") if hasattr(F, "try_cast") else digits.try_cast("bigint")
+    value = digits.try_cast("bigint")
     return F.struct(
         line.alias("raw"),
         two.alias("fields_ok"),
         (numeric & value.isNotNull()).alias("ok"),
-        F.when(two, F.element_at(fields, 1)).alias("key"),
+        F.when(two, F.try_element_at(fields, F.lit(1))).alias("key"),
         F.when(numeric, value).alias("count"),
     )
+
+
+def export_kind(run_id: Column) -> Column:
+    """Text of a run id between its first and second '_' (``run_bigram_7`` gives ``bigram``)."""
+    return F.regexp_extract(run_id, r"\A[^_]*_([^_]*)", 1)
