@@ -46,6 +46,9 @@ DIGIT_CLASS = (
 DIGIT = f"[{DIGIT_CLASS}]"
 
 ALPHA_WORD = r"\A[a-z]{3,}\z"
+# A whole whitespace-separated token of three or more letters a-z, found in one regex
+# pass: not preceded and not followed by a non-whitespace character.
+ALPHA_TOKEN = f"(?<![^{WS_CLASS}])[a-z]{{3,}}(?![^{WS_CLASS}])"
 URL_LIKE = r"\Awww\.|\.(com|org|edu)"
 SYMBOL = r"[\\{}\[\]=+\-*/<>|^~]"
 
@@ -86,16 +89,16 @@ def ngram_tokens_expr(line: Column, stopwords: Iterable[str] | None, markup=MARK
     """Lowercase, punctuation to spaces, split; keep words of 3+ letters a-z not listed."""
     spaced = F.translate(F.lower(line), PUNCT, " " * len(PUNCT))
     stop = list(stopwords or ())
-    return F.filter(
-        split_ws(spaced),
-        lambda w: w.rlike(ALPHA_WORD) & not_listed(w, stop) & not_listed(w, markup),
-    )
+    words = F.regexp_extract_all(spaced, F.lit(ALPHA_TOKEN), 0)
+    return F.filter(words, lambda w: not_listed(w, stop) & not_listed(w, markup))
 
 
 def pairs_tokens_expr(line: Column, stopwords: Iterable[str] | None) -> Column:
     """The n-gram profile with the longer markup list and the affix rule."""
-    base = ngram_tokens_expr(line, stopwords, MARKUP_PAIRS)
-    return F.filter(base, lambda w: ~affix_hit(w))
+    spaced = F.translate(F.lower(line), PUNCT, " " * len(PUNCT))
+    stop = list(stopwords or ())
+    words = F.regexp_extract_all(spaced, F.lit(ALPHA_TOKEN), 0)
+    return F.filter(words, lambda w: not_listed(w, stop) & not_listed(w, MARKUP_PAIRS) & ~affix_hit(w))
 
 
 def affix_hit(w: Column) -> Column:

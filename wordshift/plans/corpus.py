@@ -6,11 +6,11 @@ Inputs are the ``article_texts`` table (one row per uploaded article file) and t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordshift.functions.names import base_name, parse_article_name, year_from_name
-from wordshift.operators import generate, rank, tokens
+from wordshift.operators import generate, pairs, rank, tokens
 from wordshift.operators.counts import count_by
 from wordshift.operators.layout import spread
 from wordshift.operators.lines import split_lines
@@ -104,8 +104,7 @@ def dated_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_counts(token_lines: DataFrame, group_cols=("year",), keep_equal: bool = False) -> DataFrame:
     """(group..., word_1, word_2, count) over every position pair i < j of every line."""
-    pairs = generate.line_pairs(token_lines, list(group_cols), keep_equal=keep_equal)
-    return count_by(pairs, [*group_cols, "word_1", "word_2"], weight="_w")
+    return pairs.pair_counts(token_lines, list(group_cols), keep_equal)
 
 
 def yearly_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,38 +112,10 @@ def yearly_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_counts(dated_pair_tokens(spark, data_dir))
 
 
-def top_pairs(counts: DataFrame, group_cols=("year",), k: int = TOP_K) -> DataFrame:
-    order = [F.desc("count"), F.asc("word_1"), F.asc("word_2")]
-    top = rank.top_k(counts, list(group_cols), order, k)
-    return top.select(*group_cols, F.col("rank").cast("int"), "word_1", "word_2", "count")
-
-
-def top_pairs_of_lines(token_lines: DataFrame, group_cols=("year",), k: int = TOP_K,
-                       keep_equal: bool = False) -> DataFrame:
-    """Top k pairs per group, counted on 64-bit word ids instead of strings.
-
-    Tokens are tokenized once and checkpointed. Pairs are generated and aggregated as
-    fixed-width ids; per group, every pair whose count reaches the k-th largest (ties
-    included, via ``rank``) is a candidate, and only candidates are joined back to
-    their words for the final tie-break. If two words share an id the string plan runs.
-    """
-    toks = token_lines.select(*group_cols, "tokens").checkpoint(eager=True)
-    encoded, dictionary = generate.encode_words(toks)
-    if generate.has_collisions(dictionary):
-        return top_pairs(pair_counts(toks, group_cols, keep_equal), group_cols, k)
-    counts = pair_counts(encoded, group_cols, keep_equal)
-    by_count = Window.partitionBy(*group_cols).orderBy(F.desc("count"))
-    cands = counts.withColumn("_r", F.rank().over(by_count)).where(F.col("_r") <= k).drop("_r")
-    d1 = dictionary.withColumnRenamed("word_id", "word_1").withColumnRenamed("word", "_w1")
-    d2 = dictionary.withColumnRenamed("word_id", "word_2").withColumnRenamed("word", "_w2")
-    named = (cands.join(d1, "word_1").join(d2, "word_2")
-             .select(*group_cols, F.col("_w1").alias("word_1"), F.col("_w2").alias("word_2"), "count"))
-    return top_pairs(named, group_cols, k)
-
-
 def yearly_top_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP_K) -> DataFrame:
-    """The k most frequent pairs of each year; also written as one CSV file per year."""
-    top = top_pairs_of_lines(dated_pair_tokens(spark, data_dir), ("year",), k).checkpoint(eager=True)
+    """The k most frequent pairs of each year (ties by word_1, word_2); also written as
+    one CSV file per year. Ranked exactly without counting pairs that cannot place."""
+    top = pairs.top_pairs(dated_pair_tokens(spark, data_dir), ("year",), k).checkpoint(eager=True)
     write_yearly_csv(top, out_dir or run_folder(spark, "yearly_top_pairs"))
     return top
 
@@ -158,11 +129,10 @@ def corpus_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def true_pair_totals(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The n pairs with the largest totals over all years, from the whole corpus."""
-    totals = yearly_pair_counts(spark, data_dir).groupBy("word_1", "word_2").agg(F.sum("count").alias("total"))
-    top = rank.top_k_global(totals, [F.desc("total"), F.asc("word_1"), F.asc("word_2")], n)
+    top = pairs.top_pairs(dated_pair_tokens(spark, data_dir).select("tokens"), (), n)
     return top.select(
         F.col("rank").cast("int"), "word_1", "word_2",
-        F.concat_ws(" + ", "word_1", "word_2").alias("pair"), F.col("total").cast("bigint"))
+        F.concat_ws(" + ", "word_1", "word_2").alias("pair"), F.col("count").cast("bigint").alias("total"))
 
 
 def yearly_top_pairs_by_page(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -171,7 +141,7 @@ def yearly_top_pairs_by_page(spark: SparkSession, data_dir: str, k: int = TOP_K)
     arts = arts.where(F.col("title").isNotNull() & F.col("year").isNotNull())
     lines = split_lines(spread(arts.select("path", "title", "year", "text")))
     toks = tokens.pairs_tokens(lines, token_stoplist(spark, data_dir))
-    return top_pairs(pair_counts(toks, ("title", "year")), ("title", "year"), k)
+    return pairs.top_pairs(toks, ("title", "year"), k)
 
 
 # ---------------------------------------------------------------- n-grams
@@ -229,7 +199,7 @@ def cased_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus-wide position pairs in original case, equal words included."""
     lines = lines_of(articles(spark, data_dir))
     toks = tokens.cased_tokens(lines, phrase_stoplist(spark, data_dir, required=True))
-    return pair_counts(toks.select("tokens"), (), keep_equal=True)
+    return pairs.pair_counts(toks.select("tokens"), [], keep_equal=True)
 
 
 def cased_pair_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
