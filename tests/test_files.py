@@ -20,6 +20,16 @@ def export_lines(spark):
     return spark.createDataFrame(data, "run_id STRING, part_file STRING, line_no BIGINT, line STRING")
 
 
+def part_lines(folder):
+    """Lines of the part files of ``folder`` in file-name order."""
+    out = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name)) as f:
+                out.extend(f.read().splitlines())
+    return out
+
+
 def test_lenient_lines(export_lines):
     got = rows(exports.lenient_rows(export_lines), "kind", "key", "count")
     assert got == [("bigram", "a,b", 2), ("bigram", "a,b", 3), ("bigram", "e,f", 1), ("bigram", "g,h", 7),
@@ -39,10 +49,20 @@ def test_totals_orders_and_tsv(spark, export_lines, scratch):
     by_count = rank.with_position(totals, [F.asc("total"), F.asc("key")], ["kind"])
     assert rows(by_count, "position", "key", "total") == [(1, "e,f", 1), (2, "a,b", 5)]
     files.write_counts_tsv(by_count, scratch + "/c", "key", "total", "position")
-    assert [r.value for r in spark.read.text(scratch + "/c").collect()] == ["e,f\t1", "a,b\t5"]
+    assert part_lines(scratch + "/c") == ["e,f\t1", "a,b\t5"]
     by_key = rank.with_position(totals, [F.asc("key")])
     files.write_counts_tsv(by_key, scratch + "/k", "key", "total", "position")
-    assert [r.value for r in spark.read.text(scratch + "/k").collect()] == ["a,b\t5", "e,f\t1"]
+    assert part_lines(scratch + "/k") == ["a,b\t5", "e,f\t1"]
+    files.write_counts_tsv(by_key, scratch + "/k2", "key", "total", "position", ordered_already=True)
+    assert part_lines(scratch + "/k2") == ["a,b\t5", "e,f\t1"]
+
+
+def test_large_export_is_in_order(spark, scratch):
+    keyed = spark.range(0, 20000).select(F.format_string("k%05d", (F.col("id") * 7919) % 20000).alias("key"),
+                                         F.lit(1).cast("bigint").alias("count"))
+    ordered = rank.with_position(keyed, [F.asc("key")], num_partitions=6)
+    files.write_counts_tsv(ordered, scratch + "/big", "key", "count", "position", ordered_already=True)
+    assert part_lines(scratch + "/big") == [f"k{i:05d}\t1" for i in range(20000)]
 
 
 def test_global_positions_span_partitions(spark):

@@ -67,3 +67,21 @@ def test_pair_law(spark):
 def test_adjacent_bigrams_skip_null_slots(spark):
     df = spark.createDataFrame([(["red", "blue", None, "red", "blue"],)], "tokens ARRAY<STRING>")
     assert rows(generate.adjacent_bigrams(df, keep=[]), "word_1", "word_2") == [("red", "blue"), ("red", "blue")]
+
+
+def test_pagerank_local_and_distributed_agree(spark):
+    from wordshift.operators import graph
+
+    rng = random.Random(2)
+    data = [(g, f"w{rng.randint(0, 30)}", f"w{rng.randint(0, 30)}", float(rng.randint(1, 5)))
+            for g in ("a", "b") for _ in range(120)]
+    data = [r for r in data if r[1] != r[2]] + [("c", "x", "y", 1.0)]
+    edges = spark.createDataFrame(data, "year STRING, src STRING, dst STRING, weight DOUBLE")
+    local = {(r.year, r.word): r.score for r in graph.pagerank(edges, ["year"]).collect()}
+    spread = {(r.year, r.word): r.score for r in graph.pagerank(edges, ["year"], local_edges=0).collect()}
+    assert local.keys() == spread.keys()
+    assert all(abs(local[k] - spread[k]) <= 1e-4 * local[k] for k in local)
+    assert abs(sum(v for (y, _), v in local.items() if y == "a") - 1.0) < 1e-9
+    # Two vertices, one edge x->y: y is dangling, so x = 0.15/2 + 0.85 * y / 2.
+    x, y = local[("c", "x")], local[("c", "y")]
+    assert abs(x - (0.075 + 0.425 * y)) < 1e-12 and abs(x + y - 1) < 1e-12

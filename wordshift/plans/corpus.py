@@ -178,20 +178,28 @@ def yearly_top_words(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
 
 # ---------------------------------------------------------------- corpus-wide exports
 
+def bigram_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = lines_of(articles(spark, data_dir))
+    return tokens.bigram_tokens(lines, phrase_stoplist(spark, data_dir, required=True)).select("tokens")
+
+
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word_1, word_2, count): adjacent non-rejected slots over the whole corpus."""
-    lines = lines_of(articles(spark, data_dir))
-    slots = tokens.bigram_tokens(lines, phrase_stoplist(spark, data_dir, required=True))
-    return count_by(generate.adjacent_bigrams(slots.select("tokens"), keep=[]), ["word_1", "word_2"])
+    return count_by(generate.adjacent_bigrams(bigram_slots(spark, data_dir), keep=[]), ["word_1", "word_2"])
 
 
 def bigram_count_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Corpus bigram counts keyed 'w1,w2', ordered by key and written as key<TAB>count."""
-    counts = bigram_counts(spark, data_dir)
-    keyed = counts.groupBy(F.concat_ws(",", "word_1", "word_2").alias("key")).agg(
-        F.sum("count").cast("bigint").alias("count"))
+    """Corpus bigram counts keyed 'w1,w2', ordered by key and written as key<TAB>count.
+
+    Counting goes straight to the joined key (one aggregation), and the rows come out
+    of the position step already range-partitioned and sorted, so the export writes
+    them without another shuffle.
+    """
+    pairs_ = generate.adjacent_bigrams(bigram_slots(spark, data_dir), keep=[])
+    keyed = count_by(pairs_.select(F.concat_ws(",", "word_1", "word_2").alias("key")), ["key"])
     ordered = rank.with_position(keyed, [F.asc("key")])
-    write_counts_tsv(ordered, out_dir or run_folder(spark, "bigram_count_export"), "key", "count", "position")
+    write_counts_tsv(ordered, out_dir or run_folder(spark, "bigram_count_export"), "key", "count", "position",
+                     ordered_already=True)
     return ordered.select("key", "count", "position")
 
 
@@ -207,5 +215,6 @@ def cased_pair_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     keyed = cased_pair_counts(spark, data_dir).groupBy(
         F.concat_ws(",", "word_1", "word_2").alias("key")).agg(F.sum("count").cast("bigint").alias("count"))
     ordered = rank.with_position(keyed, [F.asc("count"), F.asc("key")])
-    write_counts_tsv(ordered, out_dir or run_folder(spark, "cased_pair_export"), "key", "count", "position")
+    write_counts_tsv(ordered, out_dir or run_folder(spark, "cased_pair_export"), "key", "count", "position",
+                     ordered_already=True)
     return ordered.select("key", "count", "position")
