@@ -63,3 +63,31 @@ def test_token_mode_keeps_case(spark):
     lines = spark.createDataFrame([("f", 1, "The the THE")], "path STRING, line_no INT, line STRING")
     assert by_line(tokens.ngram_tokens(lines, ["The"]))[1] == ["the", "the", "the"]
     assert by_line(tokens.ngram_tokens(lines, ["the"]))[1] == []
+
+
+def test_filter_steps_compose_to_the_profiles(lines):
+    from pyspark.sql import functions as F
+
+    from wordshift.functions.text import MARKUP_PAIRS, PUNCT, split_ws
+    from wordshift.operators import filters
+
+    spaced = lines.withColumn("tokens", split_ws(F.translate(F.lower("line"), PUNCT, " " * len(PUNCT))))
+    steps = filters.drop_affixes(filters.drop_markup_words(filters.remove_stopwords(
+        filters.keep_ascii_words(spaced), STOP_TOKENS), MARKUP_PAIRS))
+    assert by_line(steps) == by_line(tokens.pairs_tokens(lines, STOP_TOKENS))
+    stripped = lines.withColumn("tokens", F.transform(split_ws(F.col("line")), lambda w: F.btrim(w, F.lit(PUNCT))))
+    cased = filters.keep_letter_ratio(filters.drop_symbol_words(filters.keep_length(filters.drop_url_words(
+        filters.drop_digit_words(filters.remove_stopwords(stripped.withColumn(
+            "tokens", F.filter("tokens", lambda w: F.length(w) > 0)), STOP_PHRASES, lowercase=True))))))
+    assert by_line(cased) == by_line(tokens.cased_tokens(lines, STOP_PHRASES))
+
+
+def test_tail_of_sorted_counts(spark):
+    from wordshift.operators import rank
+
+    df = spark.createDataFrame([("a,b", 5), ("e,f", 1), ("c,d", 3)], "key STRING, count BIGINT")
+    assert [(r.position, r.key) for r in rank.sort_by_count(df, last=2).orderBy("position").collect()] == [
+        (2, "c,d"), (3, "a,b")]
+    assert [(r.position, r.key) for r in rank.sort_by_key(df, last=1).collect()] == [(3, "e,f")]
+    assert [(r.position, r.key) for r in rank.sort_by_key(df).orderBy("position").collect()] == [
+        (1, "a,b"), (2, "c,d"), (3, "e,f")]

@@ -115,3 +115,8 @@ def has_collisions(dictionary: DataFrame) -> bool:
     """True when two distinct words of the dictionary share an id."""
     clash = dictionary.groupBy("word_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return bool(clash.limit(1).count())
+
+
+def cased_line_pairs(df: DataFrame, group_cols: Sequence[str] = (), tokens_col: str = "tokens") -> DataFrame:
+    """Every position pair i < j, equal words included (the cased profile's generator)."""
+    return line_pairs(df, group_cols, tokens_col, keep_equal=True)

@@ -54,3 +54,23 @@ def with_position(df: DataFrame, order: Sequence[Column], partition_cols: Sequen
         starts = glob.groupBy(*partition_cols).agg(F.min("_g").alias("_g0"))
         glob = glob.join(starts, list(partition_cols)).withColumn("_g", F.col("_g") - F.col("_g0") + 1).drop("_g0")
     return glob.withColumnRenamed("_g", name).drop("_pid", "_local")
+
+
+def sort_by_count(counts: DataFrame, key: str = "key", count: str = "count", last: int | None = None) -> DataFrame:
+    """Rows by ascending count, ties by key, with ``position``; ``last`` keeps only the
+    final rows (the end of the sorted file) without sorting everything into one task."""
+    order = [F.asc(count), F.asc(key)]
+    if last is not None:
+        tail = top_k_global(counts, [F.desc(count), F.desc(key)], last, "_from_end")
+        total = counts.count()
+        return tail.withColumn("position", F.lit(total) - F.col("_from_end") + 1).drop("_from_end")
+    return with_position(counts, order)
+
+
+def sort_by_key(counts: DataFrame, key: str = "key", last: int | None = None) -> DataFrame:
+    """Rows by key (byte order), with ``position``; ``last`` keeps only the final rows."""
+    if last is not None:
+        tail = top_k_global(counts, [F.desc(key)], last, "_from_end")
+        total = counts.count()
+        return tail.withColumn("position", F.lit(total) - F.col("_from_end") + 1).drop("_from_end")
+    return with_position(counts, [F.asc(key)])
