@@ -340,6 +340,68 @@ SELECT f.year, f.files, coalesce(p.lines, 0)::BIGINT AS lines, coalesce(p.tokens
 FROM files f LEFT JOIN per_year p USING (year) LEFT JOIN dw USING (year) LEFT JOIN new USING (year)
 WHERE f.year IS NOT NULL"""
 
+
+EMERGING_WORDS = f"""
+WITH {_LINES}, {_STOP},
+toks AS (SELECT year, {_NGRAM_TOKENS} AS t FROM lines, stop WHERE regexp_full_match(year, '[0-9]{{4}}')),
+c AS (SELECT year, unnest(t) AS word FROM toks),
+counts AS (SELECT year, word, count(*)::BIGINT AS count FROM c GROUP BY ALL),
+n AS (SELECT year, sum(count) AS n FROM counts GROUP BY year),
+cur AS (SELECT c.*, n.n, lpad(CAST(CAST(c.year AS INTEGER) - 1 AS VARCHAR), 4, '0') AS prev_year
+        FROM counts c JOIN n USING (year)),
+scored AS (
+  SELECT cur.year, cur.word, cur.count, coalesce(p.count, 0)::BIGINT AS prev_count,
+         cur.count / cur.n - coalesce(p.count, 0) / pn.n AS rise
+  FROM cur JOIN n pn ON pn.year = cur.prev_year AND pn.n > 0
+  LEFT JOIN counts p ON p.year = cur.prev_year AND p.word = cur.word)
+SELECT year, CAST(rank AS INTEGER) AS rank, word, count, prev_count, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY rise DESC, word) AS rank FROM scored)
+WHERE rank <= 10"""
+
+PAIR_ASSOCIATION_BY_YEAR = f"""
+WITH {_PAIR_COUNTS},
+n AS (SELECT year, sum(count) AS n FROM counts GROUP BY year),
+r AS (SELECT year, word_1, sum(count) AS r FROM counts GROUP BY ALL),
+c AS (SELECT year, word_2, sum(count) AS c FROM counts GROUP BY ALL),
+scored AS (
+  SELECT p.year, p.word_1, p.word_2, p.count,
+         ln(CAST(p.count AS DOUBLE) * n.n / (CAST(r.r AS DOUBLE) * c.c)) AS pmi
+  FROM counts p JOIN n USING (year) JOIN r USING (year, word_1) JOIN c USING (year, word_2)
+  WHERE p.count >= 5)
+SELECT year, CAST(rank AS INTEGER) AS rank, word_1, word_2, count, pmi FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY pmi DESC, count DESC, word_1, word_2) AS rank
+  FROM scored)
+WHERE rank <= 10"""
+
+_DATED = f"""
+dated AS (SELECT path, title, edit_date FROM ({ARTICLE_NAME_CHECKS}) WHERE edit_date IS NOT NULL),
+chain AS (SELECT *, lag(path) OVER (PARTITION BY title ORDER BY edit_date, path) AS prev_path FROM dated)"""
+
+SNAPSHOT_LINE_CHANGES = f"""
+WITH {_LINES}, {_DATED},
+l AS (SELECT DISTINCT path, line FROM lines WHERE path IN (SELECT path FROM dated)),
+size AS (SELECT path, count(*) AS n FROM l GROUP BY path),
+kept AS (SELECT ch.path, count(*) AS k FROM chain ch JOIN l a ON a.path = ch.path
+         JOIN l b ON b.path = ch.prev_path AND b.line = a.line GROUP BY ch.path)
+SELECT ch.path, ch.title, ch.edit_date, ch.prev_path,
+       (coalesce(s.n, 0) - coalesce(k.k, 0))::BIGINT AS added,
+       (coalesce(ps.n, 0) - coalesce(k.k, 0))::BIGINT AS removed, coalesce(k.k, 0)::BIGINT AS kept
+FROM chain ch LEFT JOIN size s ON s.path = ch.path LEFT JOIN size ps ON ps.path = ch.prev_path
+LEFT JOIN kept k ON k.path = ch.path"""
+
+YEARLY_TOP_PAIRS_BY_PAGE = f"""
+WITH {_LINES}, {_STOP},
+titled AS (SELECT l.*, n.title FROM lines l JOIN ({ARTICLE_NAME_CHECKS}) n USING (path)
+           WHERE n.title IS NOT NULL AND l.year IS NOT NULL),
+toks AS (SELECT title, year, {_PAIRS_TOKENS} AS t FROM titled, stop),
+anchors AS (SELECT title, year, t, unnest(range(1, len(t) + 1)) AS i FROM toks WHERE len(t) >= 2),
+pairs AS (SELECT title, year, t[i] AS word_1, t[j] AS word_2
+          FROM anchors, LATERAL (SELECT unnest(range(i + 1, len(t) + 1)) AS j) WHERE t[i] <> t[j]),
+counts AS (SELECT title, year, word_1, word_2, count(*)::BIGINT AS count FROM pairs GROUP BY ALL)
+SELECT title, year, CAST(rank AS INTEGER) AS rank, word_1, word_2, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY title, year ORDER BY count DESC, word_1, word_2) AS rank FROM counts)
+WHERE rank <= 10"""
+
 # Query name -> SQL, for the jobs stated here.
 BY_QUERY = {
     "article_year": ARTICLE_YEAR,
@@ -382,6 +444,10 @@ BY_QUERY = {
     "article_name_checks": ARTICLE_NAME_CHECKS,
     "duplicate_texts": DUPLICATE_TEXTS,
     "yearly_corpus_stats": YEARLY_CORPUS_STATS,
+    "emerging_words": EMERGING_WORDS,
+    "pair_association_by_year": PAIR_ASSOCIATION_BY_YEAR,
+    "snapshot_line_changes": SNAPSHOT_LINE_CHANGES,
+    "yearly_top_pairs_by_page": YEARLY_TOP_PAIRS_BY_PAGE,
     "stream_revision_manifest": REVISION_MANIFEST,
     "stream_window_activity": REVISION_ACTIVITY_BY_WINDOW,
     "stream_count_totals": COUNT_TOTALS,
