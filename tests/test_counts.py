@@ -119,3 +119,12 @@ def test_merge_counts_of_any_split(spark):
     a = spark.createDataFrame([("x", 1), ("y", 2)], "key STRING, count BIGINT")
     b = spark.createDataFrame([("x", 3)], "key STRING, count BIGINT")
     assert rows(merge_counts([a, b], ["key"])) == [("x", 4), ("y", 2)]
+
+
+def test_pruned_top_pairs_with_joined_word_sets(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "MAX_INLINE_KEYS", 0)
+    rng = random.Random(4)
+    data = [("y", [f"w{rng.randint(0, 12)}" for _ in range(rng.randint(0, 20))]) for _ in range(50)]
+    df = spark.createDataFrame(data, "year STRING, tokens ARRAY<STRING>")
+    assert rows(pairs.top_pairs(df, ("year",), 5, seeds=3)) == rows(
+        pairs.ordered_top(pairs.pair_counts(df, ["year"]), ["year"], 5))
