@@ -13,6 +13,7 @@ from wordshift.functions.names import base_name, parse_article_name, strict_name
 from wordshift.operators.lines import split_lines
 from wordshift.session import run_folder
 from wordshift.sources import store
+from wordshift.sources.files import year_folder
 from wordshift.sources.tables import read_table
 
 
@@ -101,7 +102,8 @@ def upsert_snapshots(spark: SparkSession, batch: DataFrame, store_dir: str) -> D
         rows = current["corpus"].select("base_name", "path", "text").unionByName(rows)
     best = rows.groupBy("base_name").agg(F.max_by(F.struct("path", "text"), F.col("path")).alias("_b"))
     corpus = best.select("base_name", "_b.path", "_b.text").withColumn("year", year_from_name(F.col("path")))
-    written = store.commit(spark, store_dir, {"corpus": corpus}, {"corpus": ["year"]})
+    corpus = corpus.withColumn("year_dir", year_folder(F.col("year")))
+    written = store.commit(spark, store_dir, {"corpus": corpus}, {"corpus": ["year_dir"]})
     return written["corpus"].select("base_name", "path", "text")
 
 

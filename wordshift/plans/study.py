@@ -34,7 +34,7 @@ def vocabulary_report(spark: SparkSession, revisions: DataFrame, pages: DataFram
     articles = build_articles(wanted)
     write_corpus(articles.select("name", "title", "month", "day", "edit_date", "text", "file_name", "rev_id", "year"),
                  f"{out_dir}/corpus")
-    corpus = spark.read.parquet(f"{out_dir}/corpus").where(F.col("year").isNotNull())
+    corpus = spark.read.parquet(f"{out_dir}/corpus").drop("year_dir").where(F.col("year").isNotNull())
     lines = split_lines(corpus.select(F.col("name").alias("path"), "year", "text"))
     top = pairs.top_pairs(pairs_tokens(lines, stopwords), ("year",), k).checkpoint(eager=True)
     write_yearly_csv(top, f"{out_dir}/reports")
