@@ -151,3 +151,19 @@ def test_parse_count_line_fields(spark):
     got = [tuple(r.p[k] for k in ("fields_ok", "ok", "key", "count")) for r in
            df.select(parse_count_line(F.col("line")).alias("p")).collect()]
     assert got == [(True, True, "x", 12), (False, False, None, None)]
+
+
+def test_previous_in_group_across_partitions(spark):
+    import random
+
+    rng = random.Random(9)
+    data = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randint(0, 50), f"p{i:04d}") for i in range(600)]
+    df = spark.createDataFrame(data, "title STRING, d INT, path STRING")
+    got = {r.path: r.prev for r in rank.previous_in_group(
+        df, ["title"], [F.col("d"), F.col("path")], "path", "prev", num_partitions=7).collect()}
+    expected = {}
+    for t in {r[0] for r in data}:
+        chain = sorted((d, p) for title, d, p in data if title == t)
+        for i, (_, p) in enumerate(chain):
+            expected[p] = chain[i - 1][1] if i else None
+    assert got == expected

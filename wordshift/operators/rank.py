@@ -74,3 +74,35 @@ def sort_by_key(counts: DataFrame, key: str = "key", last: int | None = None) ->
         total = counts.count()
         return tail.withColumn("position", F.lit(total) - F.col("_from_end") + 1).drop("_from_end")
     return with_position(counts, [F.asc(key)])
+
+
+def previous_in_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], value: str,
+                      name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the previous row of the same group in ``order`` (NULL first).
+
+    A lag without one task per group: rows are range-partitioned on (group, order), so
+    a large group spreads over many partitions. Within a partition the lag is a window
+    over that partition; the first row of a group in a partition takes the last row of
+    the nearest earlier non-empty partition when it belongs to the same group. Only one
+    row per partition is shipped for that step.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = [F.col(c) for c in group_cols] + list(order)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id())).checkpoint(eager=True)
+    within = Window.partitionBy("_pid", *group_cols).orderBy("_local")
+    lagged = ranged.withColumn(name, F.lag(value).over(within)).withColumn("_first", F.row_number().over(within) == 1)
+    tails = ranged.groupBy("_pid").agg(F.max_by(F.struct(*[F.col(c) for c in group_cols], F.col(value)),
+                                                F.col("_local")).alias("_tail"))
+    # One row per partition: the last row of the nearest earlier partition.
+    before = Window.orderBy("_pid")
+    tails = tails.withColumn("_prev_tail", F.lag("_tail").over(before)).select("_pid", "_prev_tail")
+    out = lagged.join(F.broadcast(tails), "_pid", "left")
+    same = F.lit(True)
+    for c in group_cols:
+        same = same & F.col(f"_prev_tail.{c}").eqNullSafe(F.col(c))
+    fill = F.when(F.col("_first") & F.col("_prev_tail").isNotNull() & same, F.col(f"_prev_tail.{value}"))
+    return out.withColumn(name, F.coalesce(F.col(name), fill)).drop("_pid", "_local", "_first", "_prev_tail")

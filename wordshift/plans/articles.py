@@ -6,11 +6,12 @@ Input: ``article_texts``, one row per uploaded article file (path, text, upload
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordshift.functions.names import base_name, parse_article_name, strict_name_date, year_from_name
 from wordshift.operators.lines import split_lines
+from wordshift.operators.rank import previous_in_group
 from wordshift.session import run_folder
 from wordshift.sources import store
 from wordshift.sources.files import year_folder
@@ -77,8 +78,7 @@ def snapshot_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot of the same title (ordered by edit date, then path)."""
     files = read_table(spark, data_dir, "article_texts")
     dated = name_checks(files.select("path")).where(F.col("edit_date").isNotNull()).select("path", "title", "edit_date")
-    order = Window.partitionBy("title").orderBy("edit_date", "path")
-    chain = dated.withColumn("prev_path", F.lag("path").over(order))
+    chain = previous_in_group(dated, ["title"], [F.col("edit_date"), F.col("path")], "path", "prev_path")
     lines = split_lines(files.join(dated.select("path"), "path", "left_semi").select("path", "text"))
     distinct_lines = lines.select("path", "line").distinct()
     sizes = distinct_lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
