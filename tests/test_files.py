@@ -118,6 +118,7 @@ def test_document_names_are_decoded(spark, scratch):
 def test_invalid_bytes_are_dropped(spark, scratch):
     path = os.path.join(scratch, "bytes.txt")
     with open(path, "wb") as f:
+        # Deliberately corrupted bytes, made up for the test: 0xff is never valid UTF-8.
         f.write(b"ab\xffcd\nsecond\n")
     assert [r.line for r in files.scan_lines(spark, path, drop_invalid=True).collect()] == ["abcd", "second"]
 
