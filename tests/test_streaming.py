@@ -80,3 +80,21 @@ def test_count_totals_upsert_counts_a_run_once(spark, sf001, scratch):
     exports.count_totals_upsert(spark, sf001, store_dir, runs[:1])
     got = exports.count_totals_upsert(spark, sf001, store_dir, runs)
     assert rows(got) == rows(exports.count_totals(spark, sf001))
+
+
+def test_yearly_top_pairs_stream_over_many_batches(spark, sf001, scratch):
+    texts = spark.read.schema(SCHEMAS["article_texts"]).parquet(f"{sf001}/article_texts.parquet").limit(60)
+    stop = ["and", "of", "the"]
+    landing = f"{scratch}/top_texts"
+    land(texts, landing, "uploaded_at", 5)
+    csv_dir = f"{scratch}/top_csv"
+    got = jobs.yearly_top_pairs_stream(stream_of(spark, landing, "article_texts"), stop, f"{scratch}/top_store",
+                                       f"{scratch}/top_ck", csv_dir, k=3)
+    counts = pairs.pair_counts(tokens.pairs_tokens(split_lines(with_year(texts).where("year is not null")), stop),
+                               ["year"])
+    expected = pairs.ordered_top(counts, ["year"], 3)
+    assert rows(got) == rows(expected)
+    folders = sorted(d for d in os.listdir(csv_dir) if d.startswith("report_year="))
+    assert len(folders) == expected.select("year").distinct().count()
+    for d in folders:
+        assert len([f for f in os.listdir(os.path.join(csv_dir, d)) if f.endswith(".csv")]) == 1
