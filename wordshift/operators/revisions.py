@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,16 +101,22 @@ def chain_roots(revs: DataFrame) -> DataFrame:
         F.when(~has_next, F.col("page_id")).alias("root_page"),
     ).checkpoint(eager=True)
     n = state.count()
+    # Resolved rows stay in the checkpoint of the round that resolved them; each round
+    # writes only the rows still unresolved, so writes shrink as chains resolve.
+    resolved = [state.where(F.col("done"))]
+    pending = state.where(~F.col("done"))
     for _ in range(max(1, math.ceil(math.log2(max(n, 2)))) + 1):
-        pending = state.where(~F.col("done"))
         if pending.isEmpty():
             break
-        target = state.select(F.col("rev_id").alias("ptr"), F.col("ptr").alias("_p"), F.col("depth").alias("_d"),
-                              F.col("done").alias("_done"), F.col("root_page").alias("_rp"))
+        everyone = reduce(DataFrame.unionByName, resolved + [pending])
+        target = everyone.select(F.col("rev_id").alias("ptr"), F.col("ptr").alias("_p"), F.col("depth").alias("_d"),
+                                 F.col("done").alias("_done"), F.col("root_page").alias("_rp"))
         stepped = pending.join(target, "ptr").select(
             "rev_id", F.col("_p").alias("ptr"), (F.col("depth") + F.col("_d")).alias("depth"),
-            F.col("_done").alias("done"), F.col("_rp").alias("root_page"))
-        state = state.where(F.col("done")).unionByName(stepped).checkpoint(eager=True)
+            F.col("_done").alias("done"), F.col("_rp").alias("root_page")).checkpoint(eager=True)
+        resolved.append(stepped.where(F.col("done")))
+        pending = stepped.where(~F.col("done"))
+    state = reduce(DataFrame.unionByName, resolved + [pending])
     done = F.col("done")
     return state.select(
         "rev_id", F.when(done, F.col("ptr")).alias("root_id"), F.when(done, F.col("depth")).alias("depth"),
