@@ -128,3 +128,12 @@ def test_pruned_top_pairs_with_joined_word_sets(spark, monkeypatch):
     df = spark.createDataFrame(data, "year STRING, tokens ARRAY<STRING>")
     assert rows(pairs.top_pairs(df, ("year",), 5, seeds=3)) == rows(
         pairs.ordered_top(pairs.pair_counts(df, ["year"]), ["year"], 5))
+
+
+def test_wide_trend_matrix_and_years(spark, top2):
+    yearly = top2.withColumn("report_dir", F.lit("r"))
+    long = reports.zero_filled(yearly, reports.label(yearly).select("report_dir", "pair").distinct())
+    wide = reports.trend_matrix_wide(long)
+    assert wide.columns == ["report_dir", "year", "decision + rules", "decision + trees", "support + vector"]
+    assert [tuple(r)[1:] for r in wide.collect()] == [("2019", 2, 2, 0), ("2020", 0, 1, 1)]
+    assert rows(reports.distinct_years(top2)) == [("2019",), ("2020",)]
