@@ -12,8 +12,8 @@ CASES = [
      ["stateoftheart", "don't", "stop"], ["don't", "stop"]),
     ("alpha - beta", ["alpha", "beta"], ["alpha", "beta"], ["alpha", None, "beta"], ["alpha", "beta"]),
     ("www.site.com word2vec x²y", ["www", "site", "com"], ["www", "site", "com"], ["wwwsitecom", None, None], []),
-    ("Wikipedia cats specialist cite div", ["wikipedia", "cats", "specialist", "cite"], [],
-     ["wikipedia", "cats", "specialist", "cite", "div"], ["Wikipedia", "cats", "specialist", "cite", "div"]),
+    ("Wikitext cats specialist cite div", ["wikitext", "cats", "specialist", "cite"], [],
+     ["wikitext", "cats", "specialist", "cite", "div"], ["Wikitext", "cats", "specialist", "cite", "div"]),
     ("café ééééab (U.S.) AI", [], [], ["café", "ééééab", "us", "ai"],
      ["café", "U.S", "AI"]),
     ("machine learning rocks", ["machine", "rocks"], ["machine", "rocks"], ["machine", None, "rocks"], ["machine", "rocks"]),
