@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep the batch results current as input arrives.
 
 Every job reads its table through a file stream, keeps progress in a checkpoint
-folder, and writes results into a versioned store through an idempotent sink, so a
-stopped stream resumes without loss or double counting.
+folder, and writes results through an idempotent sink into a versioned store or an
+append-only batch store, so a stopped stream resumes without loss or double counting.
 """
