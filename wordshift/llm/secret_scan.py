@@ -13,6 +13,8 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
 
+from wordshift.session import run_folder
+
 #: Known formats: kind, pattern, group that has a least length, that length.
 FORMATS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)""", 2, 6),
@@ -91,8 +93,13 @@ def randomness(token: Column) -> Column:
     return F.struct(F.when(hexadecimal, "hex").otherwise("base64").alias("encoding"), F.length(token).alias("length"), F.coalesce(p, F.lit(0.0)).alias("p"))
 
 
-def _length_class(length: Column) -> Column:
-    return sum((length > most).cast("int") for most in LENGTHS)
+def _test_class(test: Column) -> Column:
+    """Encoding and length class of a tested string."""
+    return F.concat_ws(":", test["encoding"], sum((test["length"] > most).cast("int") for most in LENGTHS).cast("string"))
+
+
+def _span(start: Column, kind: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
 
 
 def _needed(tested: DataFrame, false_share: float) -> DataFrame:
@@ -101,15 +108,14 @@ def _needed(tested: DataFrame, false_share: float) -> DataFrame:
     The p-values of random strings spread evenly over 0 to 1 while those of words lie near
     0, so twice the number above one half estimates how many strings are random.
     """
-    found = tested.select(F.explode("tests").alias("t")).select("t.encoding", _length_class(F.col("t.length")).alias("class"), "t.p")
+    found = tested.select(F.explode("candidates.test").alias("test")).select(_test_class(F.col("test")).alias("class"), "test.p")
     above = {f"from_{k}": F.count(F.when(F.col("p") >= level, 1)) for k, level in enumerate(LEVELS)}
-    counts = found.groupBy("encoding", "class").agg(F.count(F.when(F.col("p") >= 0.5, 1)).alias("upper"), *[c.alias(name) for name, c in above.items()])
+    counts = found.groupBy("class").agg(F.count(F.when(F.col("p") >= 0.5, 1)).alias("upper"), *[c.alias(name) for name, c in above.items()])
     level = F.lit(2.0)
     for k in reversed(range(len(LEVELS))):
         n = F.col(f"from_{k}")
         level = F.when((n > 0) & (n - 2 * (1 - LEVELS[k]) * F.col("upper") <= false_share * n), LEVELS[k]).otherwise(level)
-    entry = F.struct(F.concat_ws(":", "encoding", F.col("class").cast("string")), level)
-    return counts.agg(F.map_from_entries(F.collect_list(entry)).alias("needed"))
+    return counts.agg(F.map_from_entries(F.collect_list(F.struct("class", level))).alias("needed"))
 
 
 def scan(docs: DataFrame, false_share: float = 0.05, text_col: str = "text") -> DataFrame:
@@ -120,31 +126,28 @@ def scan(docs: DataFrame, false_share: float = 0.05, text_col: str = "text") ->
     themselves a hexadecimal or access-key match. A null text counts as empty. Columns of
     these names are replaced.
     """
-    from wordshift.session import run_folder
-
+    spark = docs.sparkSession
     docs = docs.drop(*(c for c in ("base_spans", "added_spans") if c != text_col))
     others = [c for c in docs.columns if c != text_col]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rows = docs.select(F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in others]).alias("row"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
     for kind, pattern, _, _ in FORMATS:
         rows = _located(rows, "text", pattern, kind)
     rows = _located(rows, "text", CANDIDATE, "random").drop("text")
+
+    kinds = F.array(*[F.lit(kind) for kind, *_ in FORMATS])
     parts = []
     for order, (kind, pattern, group, least) in enumerate(FORMATS):
-        value = (lambda x: F.regexp_extract(x["text"], pattern, group)) if group else (lambda x: x["text"])
-        good = F.filter(kind, lambda x: F.length(value(x)) >= least)
-        parts.append(F.transform(good, lambda x: F.struct(x["start"].alias("start"), F.lit(order).alias("order"), x["end"].alias("end"))))
-    named = F.element_at(F.array(*[F.lit(kind) for kind, *_ in FORMATS]), F.lit(1))
-    rows = rows.withColumn("base", F.array_sort(F.concat(*parts)))
-    names = F.array(*[F.lit(kind) for kind, *_ in FORMATS])
-    spans = F.transform("base", lambda x: F.struct(x["start"].alias("start"), F.get(names, x["order"]).alias("kind"), x["end"].alias("end")))
-    path = run_folder(docs.sparkSession, "secret-candidates")
-    rows.select("row", spans.alias("base_spans"), F.transform("random", lambda x: F.struct(x["start"].alias("start"), F.lit("random").alias("kind"), x["end"].alias("end"))).alias("places"), F.transform("random", lambda x: randomness(x["text"])).alias("tests")).write.parquet(path)
-    tested = docs.sparkSession.read.schema(rows.select("row").schema.add("base_spans", "array<struct<start:bigint,kind:string,end:bigint>>").add("places", "array<struct<start:bigint,kind:string,end:bigint>>").add("tests", "array<struct<encoding:string,length:int,p:double>>")).parquet(path)
-
-    needed = F.try_element_at("needed", F.concat_ws(":", F.col("t")["encoding"], _length_class(F.col("t")["length"]).cast("string")))
-    del named, needed
-    passes = lambda t: t["p"] >= F.coalesce(F.try_element_at(F.col("needed"), F.concat_ws(":", t["encoding"], _length_class(t["length"]).cast("string"))), F.lit(2.0))
-    random = F.filter("places", lambda x, i: passes(F.get(F.col("tests"), i)))
-    same = F.transform(F.filter("base_spans", lambda x: x["kind"] != "assign"), lambda x: F.struct(x["start"].alias("start"), F.lit("random").alias("kind"), x["end"].alias("end")))
-    judged = tested.crossJoin(F.broadcast(_needed(tested, false_share)))  # one row with at most ten levels
-    return judged.select(*[F.col("row").getField(c).alias(c) for c in others], "base_spans", F.array_except(random, same).alias("added_spans"))
+        long_enough = F.filter(kind, lambda x: F.length(F.regexp_extract(x["text"], pattern, group)) >= least)
+        parts.append(F.transform(long_enough, lambda x: F.struct(x["start"].alias("start"), F.lit(order).alias("order"), x["end"].alias("end"))))
+    base = F.transform(F.array_sort(F.concat(*parts)), lambda x: _span(x["start"], F.get(kinds, x["order"]), x["end"]))
+    candidates = F.transform("random", lambda x: F.struct(_span(x["start"], F.lit("random"), x["end"]).alias("span"), randomness(x["text"]).alias("test")))
+    # counted once and read once more: what is kept is small beside the texts
+    path = run_folder(spark, "secret-candidates")
+    rows.select("row", base.alias("base_spans"), candidates.alias("candidates")).write.parquet(path)
+    tested = spark.read.parquet(path)
+
+    needed = lambda test: F.coalesce(F.try_element_at("needed", _test_class(test)), F.lit(2.0))
+    random = F.transform(F.filter("candidates", lambda x: x["test"]["p"] >= needed(x["test"])), lambda x: x["span"])
+    known = F.transform(F.filter("base_spans", lambda x: x["kind"] != "assign"), lambda x: _span(x["start"], F.lit("random"), x["end"]))
+    judged = tested.join(F.broadcast(_needed(tested, false_share)))  # one row with at most ten levels
+    return judged.select(*[F.col("row").getField(c).alias(c) for c in others], "base_spans", F.array_except(random, known).alias("added_spans"))
