@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from wordshift.llm import hashing
@@ -160,6 +161,19 @@ def search(block: hashing.Block, index: Index, overlap: float) -> Iterator[tuple
                 yield text, item, float(question), float(answer if size[1] else question)
 
 
+def _indexes(benchmark: DataFrame) -> list[Broadcast]:
+    """Indexes over all items; each holds a bounded number of words, so that a task can hold it."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string").alias("text")).where("item_id IS NOT NULL AND text IS NOT NULL")
+    shared, part, size = [], [], 0
+    for row in items.toLocalIterator():
+        part.append((row.item_id, row.text))
+        size += len(row.text) // 5 + 1
+        if size >= INDEX_WORDS:
+            shared.append(benchmark.sparkSession.sparkContext.broadcast(build(part)))
+            part, size = [], 0
+    return [*shared, benchmark.sparkSession.sparkContext.broadcast(build(part))]
+
+
 def find(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each benchmark item in each document: doc_id, item_id, question_overlap, answer_overlap.
 
@@ -168,19 +182,8 @@ def find(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, id_col: st
     answer. Letters match in either case. Null and empty texts hold and match nothing; other
     columns are ignored; rows that repeat are reported as often as they occur.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string").alias("text")).where("item_id IS NOT NULL AND text IS NOT NULL")
-    shared = []
-    part: list[tuple[int, str]] = []
-    size = 0
-    for row in items.toLocalIterator():
-        part.append((row.item_id, row.text))
-        size += len(row.text) // 5 + 1
-        if size >= INDEX_WORDS:  # each part is of bounded size, so a task can hold it
-            shared.append(spark.sparkContext.broadcast(build(part)))
-            part, size = [], 0
-    shared.append(spark.sparkContext.broadcast(build(part)))
+    texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    shared = _indexes(benchmark)
     kind = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, question_overlap double, answer_overlap double"
 
@@ -201,3 +204,23 @@ def find(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, id_col: st
     for one in shared[1:]:
         found = found.unionAll(against(one))
     return found
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which ``find`` finds no benchmark item, with all their columns."""
+    names = docs.columns
+    where = names.index(text_col)
+
+    def without(rows: DataFrame, one: Broadcast) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                for block in hashing.blocks(batch.column(where)):
+                    clean[[block.first + text for text, *_ in search(block, one.value, overlap)]] = False
+                yield batch.filter(pa.array(clean))
+
+        return rows.mapInArrow(run, docs.schema)
+
+    for one in _indexes(benchmark):
+        docs = without(docs, one)
+    return docs

@@ -12,7 +12,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wordshift.llm import decontamination, language_spans, packing, personal_data, quality, repeated_text, secret_scan, url_filter, vector_search
+from wordshift.llm import decontamination, language_spans, packing, personal_data, quality, repeated_text, secret_scan, similar_texts, url_filter, vector_search
 
 #: Sites and sections with a known verdict: (verdict, host and start of path).
 SITE_RULES = [
@@ -114,3 +114,8 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_text.remove_repeats(read(spark, data_dir, "documents"))
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree by 85 %: doc_id, n_shingles, component_id."""
+    return similar_texts.group(read(spark, data_dir, "documents"), words=4, percent=85).select("doc_id", "n_shingles", "component_id")

@@ -11,6 +11,7 @@ score that a candidate needs is set for each kind on rows held back from fitting
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -193,6 +194,32 @@ def hash_share(text: str) -> bool:
     return zlib.crc32(text.encode()) % 5 == 0
 
 
+def judge(texts: list[str], model: SpanModel) -> tuple[list[list[dict]], list[list[dict]]]:
+    """Strict spans of each text by kind as listed, then start, and those that the trees add, in the same order."""
+    base, proposals = [], []
+    for row, text in enumerate(texts):
+        strict = strict_spans(text)
+        base.append([{"kind": kind, "start": s, "end": e} for kind in KINDS for s, e in strict[kind]])
+        proposals += [(row, kind, span, describe(text, span)) for kind, span in wide_candidates(text, strict)]
+    accepted = []
+    for kind in KINDS:
+        own = [x for x in proposals if x[1] == kind]
+        if own:
+            scores = boosting.probability(model.trees[kind], np.array([x[3] for x in own], float))
+            accepted += [(row, -score, span, kind) for (row, _, span, _), score in zip(own, scores.tolist()) if score >= model.needed[kind]]
+    extra: list[list[dict]] = [[] for _ in base]
+    taken: dict[int, list[Span]] = {}
+    for row, _, span, kind in sorted(accepted):  # of overlapping ones the likeliest stays
+        spans = taken.setdefault(row, [])
+        at = bisect(spans, span)
+        if (not at or spans[at - 1].end <= span.start) and (at == len(spans) or spans[at].start >= span.end):
+            spans.insert(at, span)
+            extra[row].append({"kind": kind, "start": span.start, "end": span.end})
+    for spans in extra:
+        spans.sort(key=lambda x: (KINDS.index(x["kind"]), x["start"]))
+    return base, extra
+
+
 def find(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with ``base_spans`` and ``added_spans``: lists of kind, start, end in code points.
 
@@ -202,38 +229,44 @@ def find(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame
     replaced.
     """
     added = ["base_spans", "added_spans"]
-    docs = docs.drop(*added)
+    docs = docs.drop(*(c for c in added if c != text_col))
     names = docs.columns
     where = names.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            texts = batch.column(where).cast(pa.string())
-            base, proposals = [], []
-            for row, text in enumerate(texts):
-                text = text.as_py() or ""
-                strict = strict_spans(text)
-                base.append([{"kind": kind, "start": s, "end": e} for kind in KINDS for s, e in strict[kind]])
-                proposals += [(row, kind, span, describe(text, span)) for kind, span in wide_candidates(text, strict)]
-            extra: list[list[dict]] = [[] for _ in base]
-            accepted = []
-            for kind in KINDS:
-                own = [x for x in proposals if x[1] == kind]
-                if own:
-                    scores = boosting.probability(model.trees[kind], np.array([x[3] for x in own], float))
-                    accepted += [(row, -score, span, kind) for (row, _, span, _), score in zip(own, scores.tolist()) if score >= model.needed[kind]]
-            ends: dict[int, list[Span]] = {}
-            for row, _, span, kind in sorted(accepted):
-                if all(span.end <= s or span.start >= e for s, e in ends.get(row, [])[-100:]):
-                    ends.setdefault(row, []).append(span)
-                    extra[row].append({"kind": kind, "start": span.start, "end": span.end})
-            for spans in extra:
-                spans.sort(key=lambda x: (KINDS.index(x["kind"]), x["start"]))
-            yield pa.record_batch([*batch.columns, pa.array(base, span_type), pa.array(extra, span_type)], names=[*names, *added])
+            spans = judge([text or "" for text in batch.column(where).cast(pa.string()).to_pylist()], shared.value)
+            yield pa.record_batch([*batch.columns, *(pa.array(x, span_type) for x in spans)], names=[*names, *added])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     kind = "array<struct<kind:string,start:bigint,end:bigint>>"
     return docs.mapInArrow(run, f"{schema}, base_spans {kind}, added_spans {kind}")
+
+
+def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` with ``[kind]`` in the text for each span of ``find``.
+
+    Overlapping spans become one, named after the first. A null text stays null.
+    """
+    names = docs.columns
+    where = names.index(text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def replaced(text: str | None, spans: list[dict]) -> str | None:
+        out, done = [], 0
+        for span in sorted(spans, key=lambda x: (x["start"], x["end"])):
+            if span["start"] >= done:
+                out += [text[done : span["start"]], f"[{span['kind']}]"]
+            done = max(done, span["end"])
+        return "".join([*out, text[done:]]) if out else text
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(where).to_pylist()
+            base, extra = judge([text or "" for text in texts], shared.value)
+            new = pa.array([replaced(text, a + b) for text, a, b in zip(texts, base, extra)], batch.schema.field(where).type)
+            yield pa.record_batch([new if k == where else column for k, column in enumerate(batch.columns)], names=names)
+
+    return docs.mapInArrow(run, docs.schema)
