@@ -11,8 +11,10 @@ anchor, and neighbouring strings with one anchor form a stretch.
 
 1. Stretches meet by the rank pair (anchor, whole stretch). Of equal stretches all but
    the first are removed. An anchor with one kind of stretch is done.
-2. The others, mostly at the ends of copied passages, go on position by position with
-   the rank pair of their two halves; again all but the first are removed.
+2. In the others, mostly at the ends of copied passages, every position gets the rank
+   pair of its string's two halves; again all but the first are removed. A stretch is
+   sent as text to where its anchor's others are, or, if these are very many, position
+   by position to where equal rank pairs are.
 
 Each task removes repeats among its own texts first and sends one of each kind, so a
 string that fills the corpus reaches a partition once from each task.
@@ -34,14 +36,18 @@ from wordshift.session import run_folder
 ANCHOR = 32
 #: Records that a task holds before it sends them.
 HELD = 4_000_000
+#: Anchors with more kinds of stretches than this are compared position by position.
+MANY = 1_000
 
 #: Ranks, document id, document key, byte position in the document, further positions.
 _RECORD = ("<u8", "<u8", "<i8", "<i8", "<u4", "<u1")
+#: Anchor, document id, document key, byte position, further positions, whether the anchor has many stretches.
+_OPEN = ("<u8", "<i8", "<i8", "<u4", "<u1", "<u1")
 #: Document id, document key, first and last byte (exclusive) of a span.
 _SPAN = ("<i8", "<i8", "<u4", "<u4")
 _BLOCKS = {"part": pa.int32(), "kind": pa.int32(), "block": pa.binary()}
 _SCHEMA = "part int, kind int, block binary"
-RANKS, SPANS, OPEN = 0, 1, 2
+RANKS, SPANS, OPEN, STRETCHES = range(4)
 
 
 def stretches(block: hashing.Block, sums: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,6 +121,22 @@ def _removed(records: list[np.ndarray], later: np.ndarray, parts: int, length: i
         yield part, SPANS, block
 
 
+def _positions(stretches: list[np.ndarray], length: int) -> list[np.ndarray]:
+    """Records of all positions of stretches that come with their text; ranks are those of the strings' halves."""
+    ids, keys, at, more, text = stretches
+    width, half, out = text.dtype.itemsize, length // 2, []
+    for first in range(0, max(1, len(ids)), hashing.BLOCK_BYTES // width):
+        part = slice(first, first + hashing.BLOCK_BYTES // width)
+        data = np.ascontiguousarray(text[part]).view(np.uint8)
+        times = more[part].astype(np.int64) + 1
+        own = np.repeat(np.arange(len(times)), times)
+        step = np.arange(len(own)) - np.repeat(np.cumsum(times) - times, times)
+        sums, start = hashing.prefix_sums(data), own * width + step
+        one, two = hashing.substring_hashes(sums, start, start + half), hashing.substring_hashes(sums, start + half, start + length)
+        out.append([one, two, ids[part][own], keys[part][own], (at[part][own] + step).astype(np.uint32), np.zeros(len(own), np.uint8)])
+    return [np.concatenate(x) for x in zip(*out)]
+
+
 def _with_blocks(texts: DataFrame, blocks: DataFrame, parts: int) -> DataFrame:
     """Each partition's blocks, followed by its texts."""
     none = lambda kind: F.lit(None).cast(kind)
@@ -160,6 +182,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    longest = 2 * length - min(ANCHOR, length)  # bytes of the longest stretch
+    stretch = ("<i8", "<i8", "<u4", "<u1", f"V{longest}")
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(2**63))).alias("id"), text.alias("text"), F.col(f"`{id_col}`").isNull().alias("no_id"))
     texts = texts.withColumn("key", F.xxhash64("no_id", "text"))
@@ -187,51 +211,52 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle() -> Iterator[tuple[int, int, bytes]]:
-            blocks = []
+            blocks: dict[int, list[bytes]] = {RANKS: [], STRETCHES: []}
             for batch in batches:
                 for part, kind, block in zip(*(x.to_pylist() for x in batch.columns)):
-                    if kind == RANKS:
-                        blocks.append(block)
-                    else:
+                    if kind == SPANS:
                         yield part, kind, block
-            records, fresh, later = rerank(exchange.join(blocks, _RECORD))
+                    else:
+                        blocks[kind].append(block)
+            by_position = _positions(exchange.join(blocks[STRETCHES], stretch), length)
+            records, fresh, later = rerank([np.concatenate(x) for x in zip(exchange.join(blocks[RANKS], _RECORD), by_position)])
             yield from _removed(records, later, parts, length)
             # anchors with several kinds of stretches stay open
             one = records[0][fresh]
-            shared = np.zeros(len(one), bool)
-            shared[1:] = one[1:] == one[:-1]
-            shared[:-1] |= shared[1:]
-            left = [x[fresh][shared] for x in records[2:]]
-            for part, block in exchange.cut(left[1] % parts, left):
+            edges = np.flatnonzero(np.r_[True, one[1:] != one[:-1], True]) if len(one) else np.zeros(1, int)
+            kinds = np.repeat(np.diff(edges), np.diff(edges))
+            left = [one[kinds > 1], *(x[fresh][kinds > 1] for x in records[2:]), (kinds[kinds > 1] > MANY).astype(np.uint8)]
+            for part, block in exchange.cut(left[2] % parts, left):
                 yield part, OPEN, block
 
         return exchange.rows(settle(), _BLOCKS)
 
-    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send() -> Iterator[tuple[int, int, bytes]]:
-            half, held, count = length // 2, [], 0
-            found = _blocks_then_texts(batches, _RECORD[2:])
-            columns = next(found, [np.zeros(0, np.int64)] * 4)
-            order = np.lexsort((columns[1], columns[0]))
-            ids, keys, starts, more = (x[order] for x in columns)
-            where = _ByDocument(ids, keys)
+            held, count = [], 0
+            found = _blocks_then_texts(batches, _OPEN)
+            columns = next(found, [np.zeros(0, np.int64)] * 6)
+            order = np.lexsort((columns[2], columns[1]))
+            columns = [x[order] for x in columns]
+            where = _ByDocument(*columns[1:3])
             for batch in found:
                 places = where.find(batch)
                 rows = np.flatnonzero([b > a for a, b in places])
                 bounds = [places[row] for row in rows]
                 for block in hashing.blocks(batch.column(3).take(pa.array(rows))):
-                    sums = hashing.prefix_sums(block.data)
                     own = bounds[block.first : block.first + len(block.offsets) - 1]
                     record = np.concatenate([np.arange(a, b) for a, b in own])
-                    offset = np.repeat(block.offsets[:-1], [b - a for a, b in own])
-                    times = more[record].astype(np.int64) + 1
-                    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                    record, offset = np.repeat(record, times), np.repeat(offset, times)
-                    at = starts[record].astype(np.int64) + step
-                    one = hashing.substring_hashes(sums, offset + at, offset + at + half)
-                    two = hashing.substring_hashes(sums, offset + at + half, offset + at + length)
-                    held.append([one, two, ids[record], keys[record], at.astype(np.uint32), np.zeros(len(at), np.uint8)])
-                    count += len(at)
+                    anchor, ids, keys, at, more, many = (x[record] for x in columns)
+                    first = np.repeat(block.offsets[:-1], [b - a for a, b in own]) + at
+                    data = np.concatenate((block.data, np.zeros(longest, np.uint8)))
+                    text = data[first[:, None] + np.arange(longest)]
+                    text[np.arange(longest) >= more[:, None].astype(int) + length] = 0
+                    records = [ids, keys, at, more, text.view(f"V{longest}").ravel()]
+                    few = many == 0
+                    for part, piece in exchange.cut((anchor[few] % np.uint64(parts)).astype(np.int32), [x[few] for x in records]):
+                        yield part, STRETCHES, piece
+                    held.append(_positions([x[~few] for x in records], length))
+                    count += len(held[-1][0])
                     if count >= HELD:
                         yield from _send(held, parts, length)
                         held, count = [], 0
@@ -260,7 +285,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     sent = texts.select("id", "key", "text").mapInArrow(anchor, _SCHEMA)
     sent.repartitionById(parts, F.col("part")).mapInArrow(compare, _SCHEMA).write.parquet(path)
     settled = spark.read.schema(_SCHEMA).parquet(path)
-    opened = _with_blocks(texts, settled.where(F.col("kind") == OPEN), parts).mapInArrow(halves, _SCHEMA)
+    opened = _with_blocks(texts, settled.where(F.col("kind") == OPEN), parts).mapInArrow(widen, _SCHEMA)
     closed = opened.repartitionById(parts, F.col("part")).mapInArrow(compare, _SCHEMA)
     spans = settled.where(F.col("kind") == SPANS).unionAll(closed.where(F.col("kind") == SPANS))
     kept = _with_blocks(texts, spans, parts).mapInArrow(keep, "doc_id long, n_bytes long, removed_spans array<struct<start:long,end:long>>, kept_bytes binary")
