@@ -186,7 +186,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     stretch = ("<i8", "<i8", "<u4", "<u1", f"V{longest}")
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(2**63))).alias("id"), text.alias("text"), F.col(f"`{id_col}`").isNull().alias("no_id"))
-    texts = texts.withColumn("key", F.xxhash64("no_id", "text"))
+    texts = texts.withColumn("key", F.xxhash64("id", "no_id", "text"))
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send() -> Iterator[tuple[int, int, bytes]]:
