@@ -10,9 +10,10 @@ elements, so the two share one of the rarest few of each. A text whose rarest n-
 occur nowhere else leaves after one count. Very large sets use lists for half of all
 n-grams, which still holds several times what may lack.
 
-Equal sets count as one throughout. Within a long list, sets are compared with one
-representative of each component found so far, until all belong together or have
-been compared; copies never meet pair by pair.
+Equal sets count as one throughout. In a long list a few sets, each of another
+component, are compared with all outside their own; then links are followed anew, and
+four times as many take their turn, until all belong together or have been compared.
+Near copies thus never meet pair by pair.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from wordshift.session import ensure_checkpoint_dir, run_folder
 #: From this size, sets use lists for half of all n-grams.
 LARGE = 220
 #: Longer lists are compared by representatives.
-SHORT_LIST = 12
+SHORT_LIST = 32
 #: Stands for a null id.
 _NO_ID = 2**63 - 1
 #: Elements that a task holds before it sends them.
@@ -326,17 +327,19 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     links = _compared(pairs, elements, percent).checkpoint()
     labels = _components(links)
+    turns = 1
     while not lists.isEmpty():
-        # each list: one set against all that lie outside its component; then that set is done
         placed = lists.join(labels, "name", "left").select("list", "name", F.coalesce("component", "name").alias("component"))
         mixed = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
         placed = placed.join(mixed, "list").checkpoint()
-        leaders = placed.groupBy("list").agg(F.min(F.struct("component", "name")).alias("x")).select("list", F.col("x.component").alias("own"), F.col("x.name").alias("leader"))
-        met = placed.join(leaders, "list")
-        new = _compared(met.where("component != own").select(F.col("leader").alias("a"), F.col("name").alias("b")).distinct(), elements, percent)
-        lists = met.where("name != leader").select("list", "name").checkpoint()
-        links = links.unionAll(new).checkpoint()
+        first = placed.groupBy("list", F.col("component").alias("own")).agg(F.min("name").alias("leader"))
+        place = F.row_number().over(Window.partitionBy("list").orderBy("own"))
+        leaders = first.withColumn("place", place).where(F.col("place") <= turns).drop("place").checkpoint()
+        met = placed.join(leaders, "list").where("component != own").select(F.least("leader", "name").alias("a"), F.greatest("leader", "name").alias("b"))
+        links = links.unionAll(_compared(met.distinct(), elements, percent)).checkpoint()
+        lists = placed.join(leaders.select("list", F.col("leader").alias("name")), ["list", "name"], "left_anti").select("list", "name").checkpoint()
         labels = _components(links)
+        turns *= 4
     return members.join(labels, "name", "left").select("id", "key", "size", "name", F.coalesce("component", "name").alias("component"))
 
 
