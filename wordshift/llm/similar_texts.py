@@ -12,7 +12,7 @@ n-grams, which still holds several times what may lack.
 
 Equal sets count as one throughout. In a long list a few sets, each of another
 component, are compared with all outside their own; then links are followed anew, and
-four times as many take their turn, until all belong together or have been compared.
+eight times as many take their turn, until all belong together or have been compared.
 Near copies thus never meet pair by pair.
 """
 
@@ -43,8 +43,9 @@ HELD = 8_000_000
 DOCS, LISTED, SLACK, COUNTED, FOUND, PAIRS = range(6)
 _DOC = ("<i8", "<i8", "<i8", "<u4")  # document id, document key, set, size
 _ENTRY = ("<u8", "<i8")  # n-gram or subset, set
-_SLACK = ("<i8", "u1", "<u4", "<u4")  # set, whether half of the n-grams, elements there, how many of the rarest count
+_SLACK = ("<i8", "u1", "<u4", "<u4", "<u4")  # set, whether half of the n-grams, size, elements there, how many of the rarest count
 _SEEN = ("<i8", "<u8", "<u4")  # set, n-gram, sets that hold it
+_FOUND = ("<u8", "<i8", "<u4", "<u4")  # n-gram or subset, set, its size, how many of its elements no other set holds
 _PAIR = ("<i8", "<i8")
 _BLOCKS = {"part": pa.int32(), "kind": pa.int32(), "block": pa.binary()}
 _SCHEMA = "part int, kind int, block binary"
@@ -58,6 +59,12 @@ def boundary(percent: int) -> int:
     return size
 
 
+def _may_be_similar(size, alone, other_size, other_alone, percent: int, least=np.minimum):
+    """Whether two sets can be similar, given how many elements of each no other set holds."""
+    common = least(size - alone, other_size - other_alone)
+    return 100 * common >= percent * (size + other_size - common)
+
+
 def _subsets(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all subsets that may be shared with a similar set, and the number of the set."""
     names, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -121,7 +128,7 @@ def _spread(ids: np.ndarray, keys: np.ndarray, hashes: np.ndarray, bounds: np.nd
     most = boundary(percent)
     small = np.flatnonzero(sizes <= most)
     subsets, owner = _subsets(hashes, starts[small], sizes[small], percent)
-    yield from _sent(FOUND, _target(subsets, parts), [subsets, names[small][owner]])
+    yield from _sent(FOUND, _target(subsets, parts), [subsets, names[small][owner], sizes[small][owner].astype(np.uint32), np.zeros(len(owner), np.uint32)])
     # two similar sets are on one side of each limit, or both are in the overlap below it
     for half, own in ((0, np.flatnonzero((100 * sizes >= percent * (most + 1)) & (sizes <= LARGE))), (1, np.flatnonzero(100 * sizes >= percent * (LARGE + 1)))):
         n = sizes[own]
@@ -135,7 +142,7 @@ def _spread(ids: np.ndarray, keys: np.ndarray, hashes: np.ndarray, bounds: np.nd
         grams = grams & np.uint64(2**64 - 2) | np.uint64(half)
         yield from _sent(LISTED, _target(grams, parts), [grams, names[owner]])
         needed = (100 - percent) * n // 100 + 1
-        yield from _sent(SLACK, _target(names[own], parts), [names[own], np.full(len(own), half, np.uint8), held.astype(np.uint32), needed.astype(np.uint32)])
+        yield from _sent(SLACK, _target(names[own], parts), [names[own], np.full(len(own), half, np.uint8), n.astype(np.uint32), held.astype(np.uint32), needed.astype(np.uint32)])
 
 
 def _sorted(blocks: list[bytes], kinds: tuple[str, ...]) -> list[np.ndarray]:
@@ -204,17 +211,18 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
             half = (grams & np.uint64(1)).astype(np.uint8)
             order = np.lexsort((grams, times, half, names))
             names, grams, half = names[order], grams[order], half[order]
-            sets, halves, held, needed = _sorted(blocks.pop(SLACK), _SLACK)
+            sets, halves, size, held, needed = _sorted(blocks.pop(SLACK), _SLACK)
             # both are sorted by set and half, and what was counted has a slack
             edges = _runs(names, half)
             if len(names):
                 keys = np.rec.fromarrays([sets, halves])
                 at = np.searchsorted(keys, np.rec.fromarrays([names[edges[:-1]], half[edges[:-1]]], dtype=keys.dtype))
                 shared = np.diff(edges)
-                left = needed[at].astype(np.int64) - (held[at] - shared)  # the rarest are those that no other set holds
+                alone = held[at].astype(np.int64) - shared  # these are the rarest
                 place = np.arange(len(names)) - np.repeat(edges[:-1], shared)
-                chosen = place < np.repeat(left, shared)
-                yield from _sent(FOUND, _target(grams[chosen], parts), [grams[chosen], names[chosen]])
+                chosen = place < np.repeat(needed[at] - alone, shared)
+                columns = [grams, names, np.repeat(size[at], shared), np.repeat(alone.astype(np.uint32), shared)]
+                yield from _sent(FOUND, _target(grams[chosen], parts), [c[chosen] for c in columns])
 
         return exchange.rows(run(), _BLOCKS)
 
@@ -222,23 +230,27 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
         def run() -> Iterator[tuple[int, int, bytes]]:
             blocks: dict[int, list[bytes]] = {FOUND: []}
             yield from _each(batches, (FOUND,), blocks)
-            grams, names = _sorted(blocks.pop(FOUND), _ENTRY)
+            columns = _sorted(blocks.pop(FOUND), _FOUND)
+            grams, names, size, alone = columns
             edges = _runs(grams)
             sizes = np.diff(edges)
             pairs = []
-            for size in range(2, SHORT_LIST + 1):
-                first = edges[:-1][sizes == size]
-                pairs += [np.stack((names[first + a], names[first + b])) for a, b in combinations(range(size), 2)]
-            long = np.repeat(sizes > SHORT_LIST, sizes)
+            for length in range(2, SHORT_LIST + 1):
+                first = edges[:-1][sizes == length]
+                for x, y in combinations(range(length), 2):
+                    a, b = first + x, first + y
+                    near = _may_be_similar(size[a].astype(np.int64), alone[a], size[b], alone[b], percent)
+                    pairs.append(np.stack((names[a[near]], names[b[near]])))
             # lists of the same sets are one list
-            grams, names = grams[long], names[long]
+            long = np.repeat(sizes > SHORT_LIST, sizes)
+            grams, names, size, alone = (c[long] for c in columns)
             edges = _runs(grams)
             sizes = np.diff(edges)
             sums = np.add.reduceat(hashing.mix(names.view(np.uint64)), edges[:-1]) if len(names) else grams
             kept = np.zeros(len(sizes), bool)
             kept[np.unique(sums, return_index=True)[1]] = True
             kept = np.repeat(kept, sizes)
-            yield from _sent(FOUND, np.zeros(kept.sum(), np.int32), [np.repeat(sums, sizes)[kept], names[kept]])
+            yield from _sent(FOUND, np.zeros(kept.sum(), np.int32), [np.repeat(sums, sizes)[kept], names[kept], size[kept], alone[kept]])
             if pairs:
                 a, b = np.concatenate(pairs, 1)
                 order = np.lexsort((b, a))
@@ -308,7 +320,7 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     found = spark.read.schema(_SCHEMA).parquet(f"{path}/found")
     members = _opened(found, DOCS, _DOC, ["id", "key", "name", "size"])
     pairs = _opened(found, PAIRS, _PAIR, ["a", "b"]).distinct()
-    lists = _opened(found, FOUND, _ENTRY, ["list", "name"]).distinct().checkpoint()
+    lists = _opened(found, FOUND, _FOUND, ["list", "name", "size", "alone"]).distinct().checkpoint()
 
     # one text of each set that is compared
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).unionAll(lists.select("name")).distinct()
@@ -327,19 +339,22 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     links = _compared(pairs, elements, percent).checkpoint()
     labels = _components(links)
-    turns = 1
+    turns = 4
     while not lists.isEmpty():
-        placed = lists.join(labels, "name", "left").select("list", "name", F.coalesce("component", "name").alias("component"))
+        placed = lists.join(labels, "name", "left").withColumn("component", F.coalesce("component", "name"))
         mixed = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
         placed = placed.join(mixed, "list").checkpoint()
-        first = placed.groupBy("list", F.col("component").alias("own")).agg(F.min("name").alias("leader"))
-        place = F.row_number().over(Window.partitionBy("list").orderBy("own"))
-        leaders = first.withColumn("place", place).where(F.col("place") <= turns).drop("place").checkpoint()
-        met = placed.join(leaders, "list").where("component != own").select(F.least("leader", "name").alias("a"), F.greatest("leader", "name").alias("b"))
+        # what is made of common elements only is the likeliest centre of a group
+        first = placed.groupBy("list", "component").agg(F.min(F.struct("alone", "name", "size")).alias("x"))
+        place = F.row_number().over(Window.partitionBy("list").orderBy("x"))
+        leaders = first.withColumn("place", place).where(F.col("place") <= turns).select("list", F.col("component").alias("own"), "x").checkpoint()
+        met = placed.join(leaders, "list").where("component != own")
+        met = met.where(_may_be_similar(F.col("size"), F.col("alone"), F.col("x.size"), F.col("x.alone"), percent, F.least))
+        met = met.select(F.least("x.name", "name").alias("a"), F.greatest("x.name", "name").alias("b"))
         links = links.unionAll(_compared(met.distinct(), elements, percent)).checkpoint()
-        lists = placed.join(leaders.select("list", F.col("leader").alias("name")), ["list", "name"], "left_anti").select("list", "name").checkpoint()
+        lists = placed.join(leaders.select("list", "x.name"), ["list", "name"], "left_anti").drop("component").checkpoint()
         labels = _components(links)
-        turns *= 4
+        turns *= 8
     return members.join(labels, "name", "left").select("id", "key", "size", "name", F.coalesce("component", "name").alias("component"))
 
 
