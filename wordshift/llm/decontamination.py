@@ -95,26 +95,26 @@ def build(items: list[tuple[int, str]], share: float = 0.5) -> Index:
     )
 
 
+def _scores(index: Index, words: np.ndarray) -> np.ndarray:
+    """What each item gets for these words."""
+    first, sizes = index.lists[words], index.lists[words + 1] - index.lists[words]
+    at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    return np.bincount(index.posting_items[at], index.posting_weights[at], len(index.items))
+
+
 def _wand(index: Index, words: np.ndarray) -> np.ndarray:
     """Items whose BM25 score for these distinct words (numbers in the index) reaches what they need.
 
     Rare words with high weights come first. Once the words left can't lift an unseen item
-    to the lowest threshold, only items seen so far go on.
+    to the lowest threshold, they are only read for items that can still reach theirs.
     """
     words = words[np.argsort(-index.tops[words])]
-    left = np.append(np.cumsum(index.tops[words][::-1])[::-1], 0)
-    opening = max(1, int(np.count_nonzero(left[:-1] >= index.needed.min())))
-    scores: dict[int, float] = {}
-    for k, word in enumerate(words):
-        for at in range(index.lists[word], index.lists[word + 1]):
-            item = index.posting_items[at]
-            if k < opening or item in scores:
-                scores[item] = scores.get(item, 0.0) + index.posting_weights[at]
-        if k >= opening:
-            scores = {i: s for i, s in scores.items() if s + left[k + 1] >= index.needed[i]}
-            if not scores:
-                break
-    return np.array([i for i, s in scores.items() if s >= index.needed[i]], np.int64)
+    left = np.cumsum(index.tops[words][::-1])[::-1]
+    opening = int(np.count_nonzero(left >= index.needed.min()))
+    scores = _scores(index, words[:opening])
+    if opening < len(words) and (scores + left[opening] >= index.needed).any():
+        scores += _scores(index, words[opening:])
+    return np.flatnonzero(scores >= index.needed * (1 - 1e-9))
 
 
 def search(block: hashing.Block, index: Index, overlap: float) -> Iterator[tuple[int, int, float, float]]:

@@ -45,7 +45,8 @@ _DOC = ("<i8", "<i8", "<i8", "<u4")  # document id, document key, set, size
 _ENTRY = ("<u8", "<i8")  # n-gram or subset, set
 _SLACK = ("<i8", "u1", "<u4", "<u4", "<u4")  # set, whether half of the n-grams, size, elements there, how many of the rarest count
 _SEEN = ("<i8", "<u8", "<u4")  # set, n-gram, sets that hold it
-_FOUND = ("<u8", "<i8", "<u4", "<u4")  # n-gram or subset, set, its size, how many of its elements no other set holds
+#: N-gram or subset, set, its size, how many of its elements no other set holds, and how many sets hold an element on average.
+_FOUND = ("<u8", "<i8", "<u4", "<u4", "<u4")
 _PAIR = ("<i8", "<i8")
 _BLOCKS = {"part": pa.int32(), "kind": pa.int32(), "block": pa.binary()}
 _SCHEMA = "part int, kind int, block binary"
@@ -128,7 +129,7 @@ def _spread(ids: np.ndarray, keys: np.ndarray, hashes: np.ndarray, bounds: np.nd
     most = boundary(percent)
     small = np.flatnonzero(sizes <= most)
     subsets, owner = _subsets(hashes, starts[small], sizes[small], percent)
-    yield from _sent(FOUND, _target(subsets, parts), [subsets, names[small][owner], sizes[small][owner].astype(np.uint32), np.zeros(len(owner), np.uint32)])
+    yield from _sent(FOUND, _target(subsets, parts), [subsets, names[small][owner], sizes[small][owner].astype(np.uint32), *np.zeros((2, len(owner)), np.uint32)])
     # two similar sets are on one side of each limit, or both are in the overlap below it
     for half, own in ((0, np.flatnonzero((100 * sizes >= percent * (most + 1)) & (sizes <= LARGE))), (1, np.flatnonzero(100 * sizes >= percent * (LARGE + 1)))):
         n = sizes[own]
@@ -210,7 +211,7 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
             names, grams, times = exchange.join(blocks.pop(COUNTED), _SEEN)
             half = (grams & np.uint64(1)).astype(np.uint8)
             order = np.lexsort((grams, times, half, names))
-            names, grams, half = names[order], grams[order], half[order]
+            names, grams, half, times = names[order], grams[order], half[order], times[order]
             sets, halves, size, held, needed = _sorted(blocks.pop(SLACK), _SLACK)
             # both are sorted by set and half, and what was counted has a slack
             edges = _runs(names, half)
@@ -221,7 +222,8 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
                 alone = held[at].astype(np.int64) - shared  # these are the rarest
                 place = np.arange(len(names)) - np.repeat(edges[:-1], shared)
                 chosen = place < np.repeat(needed[at] - alone, shared)
-                columns = [grams, names, np.repeat(size[at], shared), np.repeat(alone.astype(np.uint32), shared)]
+                average = (np.add.reduceat(times.astype(np.int64), edges[:-1]) / held[at]).astype(np.uint32)
+                columns = [grams, names, *(np.repeat(c, shared) for c in (size[at], alone.astype(np.uint32), average))]
                 yield from _sent(FOUND, _target(grams[chosen], parts), [c[chosen] for c in columns])
 
         return exchange.rows(run(), _BLOCKS)
@@ -231,7 +233,7 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
             blocks: dict[int, list[bytes]] = {FOUND: []}
             yield from _each(batches, (FOUND,), blocks)
             columns = _sorted(blocks.pop(FOUND), _FOUND)
-            grams, names, size, alone = columns
+            grams, names, size, alone, average = columns
             edges = _runs(grams)
             sizes = np.diff(edges)
             pairs = []
@@ -243,14 +245,14 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
                     pairs.append(np.stack((names[a[near]], names[b[near]])))
             # lists of the same sets are one list
             long = np.repeat(sizes > SHORT_LIST, sizes)
-            grams, names, size, alone = (c[long] for c in columns)
+            grams, names, size, alone, average = (c[long] for c in columns)
             edges = _runs(grams)
             sizes = np.diff(edges)
             sums = np.add.reduceat(hashing.mix(names.view(np.uint64)), edges[:-1]) if len(names) else grams
             kept = np.zeros(len(sizes), bool)
             kept[np.unique(sums, return_index=True)[1]] = True
             kept = np.repeat(kept, sizes)
-            yield from _sent(FOUND, np.zeros(kept.sum(), np.int32), [np.repeat(sums, sizes)[kept], names[kept], size[kept], alone[kept]])
+            yield from _sent(FOUND, np.zeros(kept.sum(), np.int32), [np.repeat(sums, sizes)[kept], names[kept], size[kept], alone[kept], average[kept]])
             if pairs:
                 a, b = np.concatenate(pairs, 1)
                 order = np.lexsort((b, a))
@@ -320,7 +322,7 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     found = spark.read.schema(_SCHEMA).parquet(f"{path}/found")
     members = _opened(found, DOCS, _DOC, ["id", "key", "name", "size"])
     pairs = _opened(found, PAIRS, _PAIR, ["a", "b"]).distinct()
-    lists = _opened(found, FOUND, _FOUND, ["list", "name", "size", "alone"]).distinct().checkpoint()
+    lists = _opened(found, FOUND, _FOUND, ["list", "name", "size", "alone", "average"]).distinct().checkpoint()
 
     # one text of each set that is compared
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).unionAll(lists.select("name")).distinct()
@@ -339,14 +341,14 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     links = _compared(pairs, elements, percent).checkpoint()
     labels = _components(links)
-    turns = 4
+    turns = 1
     while not lists.isEmpty():
         placed = lists.join(labels, "name", "left").withColumn("component", F.coalesce("component", "name"))
         mixed = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
         placed = placed.join(mixed, "list").checkpoint()
-        # what is made of common elements only is the likeliest centre of a group
-        first = placed.groupBy("list", "component").agg(F.min(F.struct("alone", "name", "size")).alias("x"))
-        place = F.row_number().over(Window.partitionBy("list").orderBy("x"))
+        # the set with the commonest elements is the likeliest centre of a group
+        first = placed.groupBy("list", "component").agg(F.max(F.struct("average", "name", "size", "alone")).alias("x"))
+        place = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("x")))
         leaders = first.withColumn("place", place).where(F.col("place") <= turns).select("list", F.col("component").alias("own"), "x").checkpoint()
         met = placed.join(leaders, "list").where("component != own")
         met = met.where(_may_be_similar(F.col("size"), F.col("alone"), F.col("x.size"), F.col("x.alone"), percent, F.least))
