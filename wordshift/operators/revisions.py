@@ -39,7 +39,8 @@ def with_window(revs: DataFrame, start: datetime = SAMPLE_START, end: datetime =
     """
     k = window_index(F.col("ts"), start, step_days)
     last = math.ceil((end - start).total_seconds() / (step_days * 86400)) - 1
-    inside = revs.withColumn("_k", k).where((F.col("_k") >= 0) & (F.col("_k") <= last))
+    # the index rounds a fraction of a second before the start up to it
+    inside = revs.withColumn("_k", k).where((F.col("ts") >= _ntz(start)) & (F.col("_k") >= 0) & (F.col("_k") <= last))
     return inside.withColumn("window_start", window_start_of(F.col("_k"), start, step_days)).drop("_k")
 
 

@@ -211,18 +211,11 @@ def cased_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cased_pair_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cased pair counts under comma-joined keys (equal keys merged), by ascending count.
-
-    A key with exactly one comma can only come from a pair of comma-free words, so such
-    pairs are keyed directly; only pairs holding a comma go through a second, merging
-    aggregation.
-    """
-    counts = cased_pair_counts(spark, data_dir)
-    key = F.concat_ws(",", "word_1", "word_2").alias("key")
-    comma = F.col("word_1").contains(",") | F.col("word_2").contains(",")
-    plain = counts.where(~comma).select(key, "count")
-    merged = counts.where(comma).groupBy(key).agg(F.sum("count").cast("bigint").alias("count"))
-    keyed = plain.unionByName(merged)
+    """Cased pair counts under comma-joined keys (equal keys merged), by ascending count."""
+    lines = lines_of(articles(spark, data_dir))
+    toks = tokens.cased_tokens(lines, phrase_stoplist(spark, data_dir, required=True)).select("tokens")
+    made = generate.line_pairs(toks, [], keep_equal=True)
+    keyed = count_by(made.select(F.concat_ws(",", "word_1", "word_2").alias("key"), "_w"), ["key"], weight="_w")
     ordered = rank.with_position(keyed, [F.asc("count"), F.asc("key")])
     write_counts_tsv(ordered, out_dir or run_folder(spark, "cased_pair_export"), "key", "count", "position",
                      ordered_already=True)

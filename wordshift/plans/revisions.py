@@ -23,11 +23,12 @@ PERMALINK_BASE = "https://lexipedia.example.org/w/index.php"
 
 def revision_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the raw log as one row per revision, partitioned by year; conflicting
-    rev_ids (deliveries that differ) go to a quarantine table instead."""
+    rev_ids (deliveries that differ) go to a quarantine table instead. A large year is
+    split over several tasks and files."""
     out = out_dir or run_folder(spark, "revision_log")
     clean, conflicts = R.split_conflicts(read_table(spark, data_dir, "revision_log"))
     clean = clean.withColumn("year", F.year("ts"))
-    clean.repartition("year").write.mode("overwrite").partitionBy("year").parquet(f"{out}/revisions")
+    clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(f"{out}/revisions")
     conflicts.write.mode("overwrite").parquet(f"{out}/quarantine")
     landed = spark.read.schema(
         "rev_id BIGINT, page_id BIGINT, parent_id BIGINT, ts TIMESTAMP_NTZ, editor STRING, minor BOOLEAN, "
