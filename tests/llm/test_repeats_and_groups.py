@@ -73,9 +73,10 @@ def brute_groups(texts, words, percent):
     return {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("short_list", [2, 32])
-def test_groups_match_brute_force(spark, monkeypatch, short_list):
+@pytest.mark.parametrize("short_list, shared", [(2, 0), (32, 1 << 26)])
+def test_groups_match_brute_force(spark, monkeypatch, short_list, shared):
     monkeypatch.setattr(similar_texts, "SHORT_LIST", short_list)
+    monkeypatch.setattr(similar_texts, "SHARED_BYTES", shared)
     texts = made_up_texts()
     found = similar_texts.group(spark.createDataFrame(rows_of(texts), SCHEMA), words=4, percent=85).collect()
     assert len(found) == len(texts) + 1

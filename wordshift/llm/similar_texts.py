@@ -35,6 +35,8 @@ from wordshift.session import ensure_checkpoint_dir, run_folder
 LARGE = 220
 #: Longer lists are compared by representatives.
 SHORT_LIST = 32
+#: Compared sets of at most so many bytes together are sent to every task, not shuffled pair by pair.
+SHARED_BYTES = 1 << 26
 #: Stands for a null id.
 _NO_ID = 2**63 - 1
 #: Elements that a task holds before it sends them.
@@ -339,6 +341,9 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     compared.mapInArrow(elements_of, "name long, elements binary").write.parquet(f"{path}/sets")
     elements = spark.read.schema("name long, elements binary").parquet(f"{path}/sets")
 
+    if (elements.agg(F.sum(F.octet_length("elements"))).first()[0] or 0) <= SHARED_BYTES:
+        elements = F.broadcast(elements)
+
     links = _compared(pairs, elements, percent).checkpoint()
     labels = _components(links)
     turns = 1
