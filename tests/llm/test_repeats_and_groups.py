@@ -73,10 +73,12 @@ def brute_groups(texts, words, percent):
     return {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("short_list, shared", [(2, 0), (32, 1 << 26)])
-def test_groups_match_brute_force(spark, monkeypatch, short_list, shared):
+@pytest.mark.parametrize("short_list, chunk, most_bytes", [(1, 3, 0), (2, 512, 1 << 26), (32, 512, 1 << 26)])
+def test_groups_match_brute_force(spark, monkeypatch, short_list, chunk, most_bytes):
     monkeypatch.setattr(similar_texts, "SHORT_LIST", short_list)
-    monkeypatch.setattr(similar_texts, "SHARED_BYTES", shared)
+    monkeypatch.setattr(similar_texts, "CHUNK", chunk)
+    monkeypatch.setattr(similar_texts, "SHARED_BYTES", most_bytes)
+    monkeypatch.setattr(similar_texts, "FOLLOWED_BYTES", most_bytes)
     texts = made_up_texts()
     found = similar_texts.group(spark.createDataFrame(rows_of(texts), SCHEMA), words=4, percent=85).collect()
     assert len(found) == len(texts) + 1

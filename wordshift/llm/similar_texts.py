@@ -10,10 +10,11 @@ elements, so the two share one of the rarest few of each. A text whose rarest n-
 occur nowhere else leaves after one count. Very large sets use lists for half of all
 n-grams, which still holds several times what may lack.
 
-Equal sets count as one throughout. In a long list a few sets, each of another
-component, are compared with all outside their own; then links are followed anew, and
-eight times as many take their turn, until all belong together or have been compared.
-Near copies thus never meet pair by pair.
+Equal sets count as one throughout. In a long list, the set with the commonest elements
+is compared with all others first, which joins most near copies. Only lists whose sets
+still belong to several components go on: they are cut into chunks, and a task compares
+two chunks by one product of their set-by-element matrices. Chunks of one component never
+meet, and no pair becomes a row unless it links.
 """
 
 from __future__ import annotations
@@ -33,10 +34,16 @@ from wordshift.session import ensure_checkpoint_dir, run_folder
 
 #: From this size, sets use lists for half of all n-grams.
 LARGE = 220
-#: Longer lists are compared by representatives.
+#: Longer lists are compared with one set first, then in chunks.
 SHORT_LIST = 32
+#: About how many sets of a long list form a chunk.
+CHUNK = 512
+#: Elements that two chunks are compared by at once.
+WIDTH = 4096
 #: Compared sets of at most so many bytes together are sent to every task, not shuffled pair by pair.
 SHARED_BYTES = 1 << 26
+#: Links of at most so many bytes together are followed in one task, at 16 bytes for each text that has one.
+FOLLOWED_BYTES = 1 << 26
 #: Stands for a null id.
 _NO_ID = 2**63 - 1
 #: Elements that a task holds before it sends them.
@@ -281,8 +288,47 @@ def _opened(blocks: DataFrame, kind: int, types: tuple[str, ...], names: list[st
     return blocks.where(F.col("kind") == kind).select("block").mapInArrow(run, ", ".join(f"{x} long" for x in names))
 
 
+def _smallest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every value that the pairs (a, b) hold, and the smallest value that pairs lead to from there."""
+    names, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    label = np.arange(len(names))
+    while len(apart := np.flatnonzero(label[a] != label[b])):
+        a, b = a[apart], b[apart]
+        one, two = label[a], label[b]
+        np.minimum.at(label, np.maximum(one, two), np.minimum(one, two))
+        while (further := label[label] != label).any():
+            label[further] = label[label[further]]
+    return names, names[label]
+
+
+def _followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block of (value, smallest value that its pairs lead to) for all blocks of pairs."""
+    columns = _smallest(*exchange.join([block for batch in batches for block in batch.column(0).to_pylist()], _PAIR))
+    yield from exchange.rows(((block,) for _, block in exchange.cut(np.zeros(len(columns[0]), np.int32), columns)), {"block": pa.binary()})
+
+
 def _components(links: DataFrame) -> DataFrame:
-    """(name, component) of every end of a link: the smallest name that links lead to."""
+    """(name, component) of every end of a link: the smallest name that links lead to.
+
+    Each task first reduces its own links to one for each name. If these are few, one
+    task joins them; otherwise names take over smaller ones from each other in rounds.
+    """
+
+    def reduce_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _followed(pa.record_batch([[np.concatenate([c.to_numpy() for c in batch.columns]).tobytes()]], names=["block"]) for batch in batches)
+
+    def opened(blocks: DataFrame, names: list[str]) -> DataFrame:
+        return _opened(blocks.withColumn("kind", F.lit(PAIRS)), PAIRS, _PAIR, names)
+
+    reduced = links.select("a", "b").mapInArrow(reduce_own, "block binary").checkpoint()
+    if (reduced.agg(F.sum(F.octet_length("block"))).first()[0] or 0) <= FOLLOWED_BYTES:
+        return opened(reduced.repartition(1).mapInArrow(_followed, "block binary"), ["name", "component"]).checkpoint()
+    return _spread_components(opened(reduced, ["a", "b"]))
+
+
+def _spread_components(links: DataFrame) -> DataFrame:
+    """The same, for any number of links."""
     both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("name")).agg(F.min("b").alias("component"))
     labels = labels.select("name", F.least("name", "component").alias("component")).checkpoint()
@@ -314,6 +360,58 @@ def _compared(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     return sided.select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
+def _mixed(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the lists that hold more than one component, with their component."""
+    placed = lists.join(labels, "name", "left").withColumn("component", F.coalesce("component", "name"))
+    mixed = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return placed.join(mixed.select("list"), "list").checkpoint()
+
+
+def _links_of_chunks(table: pa.Table, percent: int) -> pa.Table:
+    """Similar sets of two components, one of each chunk, or both of the only chunk; reduced to one link for each name."""
+    names, component, second = (table.column(c).to_numpy() for c in ("name", "component", "second"))
+    held = [np.frombuffer(x.as_buffer(), "<u8") for x in table.column("elements").combine_chunks()]
+    sizes = np.array([len(x) for x in held])
+    values, codes, times = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(held)), sizes)
+    codes, owner = codes[times[codes] > 1], owner[times[codes] > 1]
+    codes = np.unique(codes, return_inverse=True)[1]
+    order = np.argsort(codes, kind="stable")
+    codes, owner = codes[order], owner[order]
+    one = np.flatnonzero(~second)
+    two = np.flatnonzero(second) if second.any() else one
+    common = np.zeros((len(one), len(two)), np.float32)
+    for start in range(0, int(codes[-1]) + 1 if len(codes) else 0, WIDTH):
+        own = slice(*np.searchsorted(codes, (start, start + WIDTH)))
+        holds = np.zeros((len(held), WIDTH), np.float32)
+        holds[owner[own], codes[own] - start] = 1
+        common += holds[one] @ holds[two].T
+    similar = 100 * common.astype(np.int64) >= percent * (sizes[one][:, None] + sizes[two] - common.astype(np.int64))
+    a, b = np.nonzero(similar & (component[one][:, None] != component[two]))
+    return pa.table(dict(zip("ab", _smallest(names[one[a]], names[two[b]]))))
+
+
+def _compared_in_chunks(placed: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Links between all sets of each list that belong to different components.
+
+    Chunks follow components, so that few chunks of a list with one large component hold others.
+    """
+    sizes = placed.groupBy("list", "component").agg(F.count("*").alias("alike"))
+    total = placed.groupBy("list").agg(F.count("*").alias("total"))
+    share = lambda column, count: F.pmod(F.xxhash64(column), F.ceil(F.col(count) / CHUNK))
+    chunk = share("component", "total") * (1 << 32) + share("name", "alike")
+    members = placed.join(sizes, ["list", "component"]).join(total, "list").select("list", chunk.alias("chunk"), "name", "component").checkpoint()
+    chunks = members.groupBy("list", "chunk").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    other = chunks.select("list", F.col("chunk").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    meet = chunks.join(other, "list").where("chunk <= other AND least(low, other_low) != greatest(high, other_high)")
+    sides = F.array_distinct(F.array("chunk", "other"))
+    meet = meet.select("list", F.col("chunk").alias("one"), F.col("other").alias("two"), F.explode(sides).alias("chunk"))
+    keys = ["list", "one", "two"]
+    work = meet.join(members, ["list", "chunk"]).select(*keys, (F.col("chunk") != F.col("one")).alias("second"), "name", "component")
+    work = work.repartition(*keys).join(elements, "name")
+    return work.groupBy(*keys).applyInArrow(lambda table: _links_of_chunks(table, percent), "a long, b long")
+
+
 def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """id, key, size, name of the set and name of the component of every row of ``texts`` (id, key, text)."""
     spark = texts.sparkSession
@@ -345,23 +443,15 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
         elements = F.broadcast(elements)
 
     links = _compared(pairs, elements, percent).checkpoint()
-    labels = _components(links)
-    turns = 1
-    while not lists.isEmpty():
-        placed = lists.join(labels, "name", "left").withColumn("component", F.coalesce("component", "name"))
-        mixed = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
-        placed = placed.join(mixed, "list").checkpoint()
-        # the set with the commonest elements is the likeliest centre of a group
-        first = placed.groupBy("list", "component").agg(F.max(F.struct("average", "name", "size", "alone")).alias("x"))
-        place = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("x")))
-        leaders = first.withColumn("place", place).where(F.col("place") <= turns).select("list", F.col("component").alias("own"), "x").checkpoint()
-        met = placed.join(leaders, "list").where("component != own")
-        met = met.where(_may_be_similar(F.col("size"), F.col("alone"), F.col("x.size"), F.col("x.alone"), percent, F.least))
-        met = met.select(F.least("x.name", "name").alias("a"), F.greatest("x.name", "name").alias("b"))
-        links = links.unionAll(_compared(met.distinct(), elements, percent)).checkpoint()
-        lists = placed.join(leaders.select("list", "x.name"), ["list", "name"], "left_anti").drop("component").checkpoint()
-        labels = _components(links)
-        turns *= 8
+    placed = _mixed(lists, _components(links))
+    # the set with the commonest elements is the likeliest centre of a group
+    centres = placed.groupBy("list").agg(F.max(F.struct("average", "name", "size", "alone", "component")).alias("x"))
+    met = placed.join(centres, "list").where("component != x.component")
+    met = met.where(_may_be_similar(F.col("size"), F.col("alone"), F.col("x.size"), F.col("x.alone"), percent, F.least))
+    met = met.select(F.least("x.name", "name").alias("a"), F.greatest("x.name", "name").alias("b"))
+    links = links.unionAll(_compared(met.distinct(), elements, percent)).checkpoint()
+    placed = _mixed(lists, _components(links))
+    labels = _components(links.unionAll(_compared_in_chunks(placed, elements, percent)))
     return members.join(labels, "name", "left").select("id", "key", "size", "name", F.coalesce("component", "name").alias("component"))
 
 
