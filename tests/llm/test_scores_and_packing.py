@@ -65,6 +65,18 @@ def test_benchmark_items_are_found_in_long_texts_only_where_they_are(spark):
     assert decontamination.find(docs, items.limit(0)).count() == 0
 
 
+def test_long_and_scattered_benchmark_items_are_found(spark):
+    words = [f"w{k * k % 1009}x{k % 7}" for k in range(1000)]
+    short = [f"s{k}" for k in range(60)]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(short))], "item_id int, text string")
+    filler = " ".join(f"filler{k % 97}" for k in range(300))
+    spread = lambda item, size: f" {filler} ".join(" ".join(item[k : k + size]) for k in range(0, len(item), size))
+    rows = [(0, f"{filler} {' '.join(words)} {filler}"), (1, spread(words, 40)), (2, spread(short, 20)), (3, " ".join(words[:700])), (4, spread(words, 10))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find(docs, items).collect()) == [(0, 1), (1, 1), (2, 2)]
+    assert [r.doc_id for r in decontamination.drop_leaked(docs, items).orderBy("doc_id").collect()] == [3, 4]
+
+
 def test_held_out_quality(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = jobs.read(spark, folder, "documents").select("doc_id", "text")

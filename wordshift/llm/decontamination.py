@@ -1,12 +1,12 @@
-"""Benchmark passages in training texts: BM25 search with block maxima, then an overlap check.
-
-The benchmark items form the index and every passage of every text is a query. A
-passage is a block of words; the sum of its words' largest possible scores bounds what
-any item can reach, so most passages are passed over after one table lookup per word.
-For the others the same bound is taken item by item, rarest words first (WAND), and
-only items that can reach the threshold are scored in full. What is found counts once
-the passage's text also holds most five-word shingles of the item's question and of
-its answer.
+"""Benchmark items in training texts: BM25 search with score bounds, then an overlap check.
+
+The benchmark items form the index and every text is a query. The sum of its words'
+largest possible scores bounds what any item can reach, so texts with few telling words
+are passed over after one table lookup per word. For the others the same bound is taken
+item by item, rarest words first (WAND). An item is a candidate from the lowest score
+that a text with enough of its five-word shingles can have, so the search loses no item,
+however long it is and however its parts are spread over the text. What is found counts
+once the text also holds most shingles of the item's question and of its answer.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame
 
 from wordshift.llm import hashing
 
-#: Words in the blocks that texts are searched in; each is read with its two neighbours.
-BLOCK_WORDS = 64
 #: Benchmark words in one index; a larger benchmark is searched part by part.
 INDEX_WORDS = 2_000_000
 SHINGLE = 5
@@ -58,11 +56,13 @@ def _parts(text: str) -> tuple[str, str]:
     return text, ""
 
 
-def build(items: list[tuple[int, str]], share: float = 0.5) -> Index:
-    """Index items of (id, text); an item without words is never found.
+def _spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions ``first``, ``first`` + 1 and so on, ``sizes`` of them for each."""
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
 
-    ``share`` is the part of an item's score against itself that makes a candidate.
-    """
+
+def build(items: list[tuple[int, str]], overlap: float) -> Index:
+    """Index items of (id, text) for finds of at least ``overlap``; an item without words is never found."""
     items = [(i, t) for i, t in items if t and t.split()]
     halves = [_parts(text) for _, text in items]
     block = next(hashing.blocks(pa.array([t for _, t in items], pa.string()), 1 << 40), None)
@@ -89,16 +89,21 @@ def build(items: list[tuple[int, str]], share: float = 0.5) -> Index:
         keys.append(np.rec.fromarrays([hashes, np.repeat(np.arange(len(items)), np.diff(bounds)), np.full(len(hashes), part)], names="hash,item,part"))
     keys = np.unique(np.concatenate(keys))
     sizes = np.bincount(keys["item"] * 2 + keys["part"], minlength=2 * len(items)).reshape(-1, 2)
+    # Where a text holds some shingle of a part, each distinct word that it lacks costs the part a shingle of its own:
+    # the one that starts with the word or, behind the held one, ends with it. So a find lacks at most so many words.
+    lacking = np.floor((1 - overlap) * sizes.sum(1) + 1e-6)
+    order = np.lexsort((-weights, owner))
+    place = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+    needed = np.bincount(owner[order], weights[order] * (place >= lacking[owner[order]]), len(items)) * (1 - 1e-9)  # sums are rounded
     return Index(
         np.array([i for i, _ in items]), vocabulary, slots, tops, np.searchsorted(word, np.arange(len(vocabulary) + 1)),
-        owner, weights, share * np.bincount(owner, weights, len(items)), keys["hash"].copy(), keys["item"].copy(), keys["part"].copy(), sizes,
+        owner, weights, needed, keys["hash"].copy(), keys["item"].copy(), keys["part"].copy(), sizes,
     )
 
 
 def _scores(index: Index, words: np.ndarray) -> np.ndarray:
     """What each item gets for these words."""
-    first, sizes = index.lists[words], index.lists[words + 1] - index.lists[words]
-    at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    at = _spread(index.lists[words], index.lists[words + 1] - index.lists[words])
     return np.bincount(index.posting_items[at], index.posting_weights[at], len(index.items))
 
 
@@ -114,7 +119,7 @@ def _wand(index: Index, words: np.ndarray) -> np.ndarray:
     scores = _scores(index, words[:opening])
     if opening < len(words) and (scores + left[opening] >= index.needed).any():
         scores += _scores(index, words[opening:])
-    return np.flatnonzero(scores >= index.needed * (1 - 1e-9))
+    return np.flatnonzero(scores >= index.needed)
 
 
 def search(block: hashing.Block, index: Index, overlap: float) -> Iterator[tuple[int, int, float, float]]:
@@ -127,41 +132,27 @@ def search(block: hashing.Block, index: Index, overlap: float) -> Iterator[tuple
     at = np.searchsorted(index.words, found.hashes[telling])
     real = index.words[np.minimum(at, len(index.words) - 1)] == found.hashes[telling]
     telling, at = telling[real], at[real]
-    known = np.full(len(found.hashes), -1)
-    known[telling] = at
-    # passages: blocks of words within each text
-    sizes = -(-np.diff(found.bounds) // BLOCK_WORDS)
-    texts = np.repeat(np.arange(len(sizes)), sizes)
-    first = found.bounds[:-1][texts] + BLOCK_WORDS * (np.arange(len(texts)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-    weight = np.zeros(len(found.hashes))
-    weight[telling] = index.tops[at]
-    bound = np.add.reduceat(weight, first)
-    near = bound.copy()  # an item can lie across blocks
-    same = texts[1:] == texts[:-1]
-    near[1:] += bound[:-1] * same
-    near[:-1] += bound[1:] * same
-    candidates: dict[int, set[int]] = {}
-    for k in np.flatnonzero(near >= index.needed.min()):
-        text = texts[k]
-        start, end = max(found.bounds[text], first[k] - BLOCK_WORDS), min(found.bounds[text + 1], first[k] + 2 * BLOCK_WORDS)
-        words = np.unique(known[start:end])
-        words = words[words >= 0]
-        if index.tops[words].sum() >= index.needed.min():
-            candidates.setdefault(int(text), set()).update(_wand(index, words).tolist())
-    for text, items in candidates.items():
-        if not items:
+    edges = np.searchsorted(telling, found.bounds)
+    known = np.diff(edges)
+    bound = np.bincount(np.repeat(np.arange(len(known)), known), index.tops[at], len(known))
+    hashes, bounds = hashing.shingles(found, SHINGLE)
+    for text in np.flatnonzero((known > 0) & (bound >= index.needed.min())):
+        words = np.unique(at[edges[text] : edges[text + 1]])
+        items = _wand(index, words)
+        if not len(items):
             continue
-        own = hashing.Words(found.hashes[found.bounds[text] : found.bounds[text + 1]], *([np.zeros(0)] * 2), np.array([0, found.bounds[text + 1] - found.bounds[text]]))
-        there = np.isin(index.shingles, hashing.shingles(own, SHINGLE)[0])
-        hit = np.bincount(index.shingle_items[there] * 2 + index.shingle_parts[there], minlength=2 * len(index.items)).reshape(-1, 2)
-        for item in sorted(items):
-            size = index.sizes[item]
-            question, answer = hit[item] / np.maximum(size, 1)
-            if hit[item].sum() >= overlap * size.sum() and question >= overlap / 2 and (answer >= overlap / 2 or not size[1]):
-                yield text, item, float(question), float(answer if size[1] else question)
-
-
-def _indexes(benchmark: DataFrame) -> list[Broadcast]:
+        own = np.unique(hashes[bounds[text] : bounds[text + 1]])
+        first = np.searchsorted(index.shingles, own)
+        there = _spread(first, np.searchsorted(index.shingles, own, "right") - first)
+        hit = np.bincount(index.shingle_items[there] * 2 + index.shingle_parts[there], minlength=2 * len(index.items)).reshape(-1, 2)[items]
+        size = index.sizes[items]
+        question, answer = (hit / np.maximum(size, 1)).T
+        held = (hit.sum(1) >= overlap * size.sum(1)) & (question >= overlap / 2) & ((answer >= overlap / 2) | (size[:, 1] == 0))
+        for k in np.flatnonzero(held):
+            yield int(text), int(items[k]), float(question[k]), float(answer[k] if size[k, 1] else question[k])
+
+
+def _indexes(benchmark: DataFrame, overlap: float) -> list[Broadcast]:
     """Indexes over all items; each holds a bounded number of words, so that a task can hold it."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string").alias("text")).where("item_id IS NOT NULL AND text IS NOT NULL")
     shared, part, size = [], [], 0
@@ -169,9 +160,9 @@ def _indexes(benchmark: DataFrame) -> list[Broadcast]:
         part.append((row.item_id, row.text))
         size += len(row.text) // 5 + 1
         if size >= INDEX_WORDS:
-            shared.append(benchmark.sparkSession.sparkContext.broadcast(build(part)))
+            shared.append(benchmark.sparkSession.sparkContext.broadcast(build(part, overlap)))
             part, size = [], 0
-    return [*shared, benchmark.sparkSession.sparkContext.broadcast(build(part))]
+    return [*shared, benchmark.sparkSession.sparkContext.broadcast(build(part, overlap))]
 
 
 def find(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,7 +174,7 @@ def find(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, id_col: st
     columns are ignored; rows that repeat are reported as often as they occur.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    shared = _indexes(benchmark)
+    shared = _indexes(benchmark, overlap)
     kind = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, question_overlap double, answer_overlap double"
 
@@ -221,6 +212,6 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, tex
 
         return rows.mapInArrow(run, docs.schema)
 
-    for one in _indexes(benchmark):
+    for one in _indexes(benchmark, overlap):
         docs = without(docs, one)
     return docs
