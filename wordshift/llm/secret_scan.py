@@ -106,9 +106,10 @@ def _needed(tested: DataFrame, false_share: float) -> DataFrame:
     """One row: for each encoding and length class, the lowest level whose finds hold at most ``false_share`` false ones.
 
     The p-values of random strings spread evenly over 0 to 1 while those of words lie near
-    0, so twice the number above one half estimates how many strings are random.
+    0, so twice the number above one half estimates how many strings are random. That holds
+    for different strings only: each counts once, however often it was copied.
     """
-    found = tested.select(F.explode("candidates.test").alias("test")).select(_test_class(F.col("test")).alias("class"), "test.p")
+    found = tested.select(F.explode("candidates").alias("candidate")).select(_test_class(F.col("candidate.test")).alias("class"), "candidate.test.p", "candidate.hash").distinct()
     above = {f"from_{k}": F.count(F.when(F.col("p") >= level, 1)) for k, level in enumerate(LEVELS)}
     counts = found.groupBy("class").agg(F.count(F.when(F.col("p") >= 0.5, 1)).alias("upper"), *[c.alias(name) for name, c in above.items()])
     level = F.lit(2.0)
@@ -140,7 +141,7 @@ def scan(docs: DataFrame, false_share: float = 0.05, text_col: str = "text") ->
         long_enough = F.filter(kind, lambda x: F.length(F.regexp_extract(x["text"], pattern, group)) >= least)
         parts.append(F.transform(long_enough, lambda x: F.struct(x["start"].alias("start"), F.lit(order).alias("order"), x["end"].alias("end"))))
     base = F.transform(F.array_sort(F.concat(*parts)), lambda x: _span(x["start"], F.get(kinds, x["order"]), x["end"]))
-    candidates = F.transform("random", lambda x: F.struct(_span(x["start"], F.lit("random"), x["end"]).alias("span"), randomness(x["text"]).alias("test")))
+    candidates = F.transform("random", lambda x: F.struct(_span(x["start"], F.lit("random"), x["end"]).alias("span"), randomness(x["text"]).alias("test"), F.xxhash64(x["text"]).alias("hash")))
     # counted once and read once more: what is kept is small beside the texts
     path = run_folder(spark, "secret-candidates")
     rows.select("row", base.alias("base_spans"), candidates.alias("candidates")).write.parquet(path)
