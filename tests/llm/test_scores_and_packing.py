@@ -23,6 +23,18 @@ def test_largest_products_match_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 300, 50))
 
 
+def test_every_row_of_many_blocks_can_be_a_query(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES", 2)
+    monkeypatch.setattr(vector_search, "CANDIDATES", 100)
+    whole = np.random.default_rng(2).integers(-50, 50, (300, 8))
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(whole.astype(float).tolist())], "vec_id long, embedding array<double>").coalesce(1)
+    found = {(r.query_id, r["rank"]): (-r.score, r.vec_id) for r in vector_search.top_products(rows, F.lit(True), scale=1).collect()}
+    for q in range(300):
+        best = sorted((-s, i) for i, s in enumerate((whole @ whole[q]).tolist()) if i != q)[:5]
+        assert [found[q, rank] for rank in range(1, 6)] == best
+    assert len(found) == 1500
+
+
 def test_longest_rule_decides_a_url(spark):
     urls = ["http://WWW.example.com/en/1?x", "http://a.example.com/en/1", "http://example.com/fr", "https://x.net/es/#t", "nothing", None, "http://notexample.org"]
     pages = spark.createDataFrame([(i, u, "h") for i, u in enumerate(urls)], "page_id int, url string, host string")

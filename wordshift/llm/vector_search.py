@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 #: Vectors in one block of candidates, and in one block of queries.
 CANDIDATES = 4096
 QUERIES = 512
+#: Blocks of queries whose best candidates a task holds at once.
+HELD = 64
 #: Dimensions added up between two rounds of dropping candidates.
 STEP = 16
 
@@ -102,16 +104,24 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, id_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[bytes, list] = {}
+
+        def results() -> Iterator[pa.RecordBatch]:
+            for ids, best in kept.items():
+                ids = np.frombuffer(ids, "<i8")
+                counts = [len(scores) for scores, _ in best]
+                yield pa.record_batch([pa.array(np.repeat(ids, counts)), pa.array(np.concatenate([i for _, i in best])), pa.array(np.concatenate([s for s, _ in best]))], names=["query_id", "vec_id", "score"])
+            kept.clear()
+
         for batch in batches:
             for row in zip(*batch.columns):
                 (query_ids, queries), (ids, table) = _unpack(*row[:3]), _unpack(*row[3:])
                 none = np.zeros(0, np.int64)
-                best = kept.setdefault(query_ids.tobytes() if len(kept) < 64 else b"", [(none, none)] * len(query_ids))
+                key = query_ids.tobytes()
+                if key not in kept and len(kept) >= HELD:
+                    yield from results()  # a query's lists from several times are merged by rank below
+                best = kept.setdefault(key, [(none, none)] * len(query_ids))
                 search_block(query_ids, queries, ids, table, best, k)
-        for ids, best in kept.items():
-            ids = np.frombuffer(ids, "<i8")
-            counts = [len(scores) for scores, _ in best]
-            yield pa.record_batch([pa.array(np.repeat(ids, counts)), pa.array(np.concatenate([i for _, i in best])), pa.array(np.concatenate([s for s, _ in best]))], names=["query_id", "vec_id", "score"])
+        yield from results()
 
     found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
