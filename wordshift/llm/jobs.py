@@ -12,7 +12,8 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wordshift.llm import decontamination, language_spans, packing, personal_data, quality, repeated_text, secret_scan, similar_texts, url_filter, vector_search
+from wordshift.llm import decontamination, filter_audit, language_spans, packing, personal_data, quality, repeated_text, secret_scan, similar_texts, token_alignment, url_filter, vector_search
+from wordshift.session import ensure_checkpoint_dir
 
 #: Sites and sections with a known verdict: (verdict, host and start of path).
 SITE_RULES = [
@@ -119,3 +120,16 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree by 85 %: doc_id, n_shingles, component_id."""
     return similar_texts.group(read(spark, data_dir, "documents"), words=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document; the columns are those of ``token_alignment.compare``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks, pieces = os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model")
+    return token_alignment.compare(read(spark, data_dir, "documents"), ranks, pieces)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, by language: the columns are those of ``filter_audit.audit``."""
+    ensure_checkpoint_dir(spark)
+    return filter_audit.audit_text_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
