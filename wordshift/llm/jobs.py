@@ -12,7 +12,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wordshift.llm import decontamination, filter_audit, language_spans, packing, personal_data, quality, repeated_text, secret_scan, similar_texts, token_alignment, url_filter, vector_search
+from wordshift.llm import decontamination, filter_audit, language_model, language_spans, packing, personal_data, quality, repeated_text, secret_scan, similar_texts, token_alignment, url_filter, vector_search
 from wordshift.session import ensure_checkpoint_dir
 
 #: Sites and sections with a known verdict: (verdict, host and start of path).
@@ -133,3 +133,15 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove in each of their 120 orders, by language: the columns are those of ``filter_audit.audit``."""
     ensure_checkpoint_dir(spark)
     return filter_audit.audit_text_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is: doc_id, held_out and the columns of ``language_model.score``.
+
+    The model learns from nine tenths of the documents, by a hash of the id; the others are
+    held out to measure it.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = language_model.score(docs, language_model.fit(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
