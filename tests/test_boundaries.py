@@ -24,6 +24,41 @@ def test_the_empty_year_survives_a_csv_round_trip(spark, scratch):
     assert rows(files.scan_yearly_csv(spark, f"{scratch}/csv")) == [("", "a", "b", 3), ("2010", "c", "d", 2)]
 
 
+def test_odd_year_labels_survive_a_csv_round_trip(spark, scratch):
+    labels = ["C++", "5%", "", "a b", "x%20y", "=:1"]
+    top = spark.createDataFrame([(y, 1, "a", "b", 3) for y in labels], "year STRING, rank INT, word_1 STRING, word_2 STRING, count BIGINT")
+    files.write_yearly_csv(top, f"{scratch}/csv")
+    assert [r.year for r in files.scan_yearly_csv(spark, f"{scratch}/csv").orderBy("year").collect()] == sorted(labels)
+
+
+def test_a_file_with_invalid_bytes_is_read_by_several_tasks(spark, scratch):
+    text = b"".join(b"line %d \xff\xe2\x82 end\r\n" % n for n in range(20_000))
+    with open(f"{scratch}/big.txt", "wb") as out:
+        out.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        lines = files.scan_lines(spark, f"{scratch}/big.txt", drop_invalid=True)
+        assert lines.rdd.getNumPartitions() > 3
+        assert sorted(r.line for r in lines.collect()) == sorted(f"line {n}  end" for n in range(20_000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_an_emptied_checkpoint_folder_loses_nothing(spark, scratch):
+    """A stream starts anew in the folder of an earlier one, whose batches have the same numbers."""
+    schema = "page_id BIGINT, rev_id BIGINT, ts TIMESTAMP_NTZ"
+    texts = "path STRING, text STRING, uploaded_at TIMESTAMP_NTZ"
+    checkpoint = f"{scratch}/checkpoint"
+    for n in range(2):
+        spark.createDataFrame([(1, n, dt.datetime(2012, 1, 1 + 60 * (1 - n) % 28))], schema).write.parquet(f"{scratch}/log-{n}")
+        row = (f"corpus/batch_000001/article_A{n}-Lexipedia_2012_1_{n + 1}.txt", "river valley\n", dt.datetime(2026, 1, 1))
+        spark.createDataFrame([row], texts).write.parquet(f"{scratch}/texts-{n}")
+        kept = jobs.revision_manifest_stream(spark.readStream.schema(schema).parquet(f"{scratch}/log-{n}"), f"{scratch}/kept", f"{checkpoint}/log")
+        counts = jobs.yearly_pair_counts_stream(spark.readStream.schema(texts).parquet(f"{scratch}/texts-{n}"), [], f"{scratch}/counts", f"{checkpoint}/texts")
+        os.rename(checkpoint, f"{checkpoint}-{n}")
+    assert kept.select("rev_id").collect() == [(1,)] and rows(counts) == [("2012", "river", "valley", 2)]
+
+
 def test_only_a_missing_stopword_file_counts_as_empty(spark, scratch):
     assert files.load_stopwords(spark, f"{scratch}/missing.txt").count() == 0
     with pytest.raises(Exception, match="nosuchscheme"):

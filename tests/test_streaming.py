@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -98,3 +99,32 @@ def test_yearly_top_pairs_stream_over_many_batches(spark, sf001, scratch):
     assert len(folders) == expected.select("year").distinct().count()
     for d in folders:
         assert len([f for f in os.listdir(os.path.join(csv_dir, d)) if f.endswith(".csv")]) == 1
+
+
+def test_page_checks_and_quarantine_stay_in_step(spark, sf001, scratch, monkeypatch):
+    from wordshift.plans import pages
+    from wordshift.sources import deltas
+
+    fetches = spark.read.schema(SCHEMAS["page_fetches"]).parquet(f"{sf001}/page_fetches.parquet")
+    landing, store_dir = f"{scratch}/fetches", f"{scratch}/page_store"
+    land(fetches, landing, "fetched_at", 3)
+    run = lambda checkpoint: jobs.page_checks_stream(stream_of(spark, landing, "page_fetches"), store_dir, f"{scratch}/{checkpoint}")
+
+    # the second batch stops between its two tables and its marker
+    write, calls = deltas.write_batch, []
+
+    def stopping(spark, root, batch_id, tables, source=None):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            tables["checks"][0].write.mode("overwrite").parquet(f"{root}/checks/batch={batch_id}")
+            raise RuntimeError("stopped for the test")
+        write(spark, root, batch_id, tables, source)
+
+    monkeypatch.setattr(deltas, "write_batch", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run("checkpoint")
+    expected = pages.page_extraction_checks(spark, sf001, f"{scratch}/quarantine")
+    text = lambda df: sorted(map(str, df.collect()))
+    for checkpoint in ("checkpoint", "another"):  # resumed, then started anew over the same store
+        assert text(run(checkpoint)) == text(expected)
+        assert rows(jobs.page_quarantine(spark, store_dir)) == rows(spark.read.parquet(f"{scratch}/quarantine"))
