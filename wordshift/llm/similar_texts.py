@@ -10,11 +10,11 @@ elements, so the two share one of the rarest few of each. A text whose rarest n-
 occur nowhere else leaves after one count. Very large sets use lists for half of all
 n-grams, which still holds several times what may lack.
 
-Equal sets count as one throughout. In a long list, the set with the commonest elements
-is compared with all others first, which joins most near copies. Only lists whose sets
-still belong to several components go on: they are cut into chunks, and a task compares
-two chunks by one product of their set-by-element matrices. Chunks of one component never
-meet, and no pair becomes a row unless it links.
+Equal sets count as one throughout. In each list, the set with the commonest elements is
+compared with all others first, which joins most near copies. Only sets of lists that still
+belong to several components go on, and only those of different components meet. Short lists
+go on pair by pair. Long ones are cut into chunks, and a task compares two chunks by one
+product of their set-by-element matrices, so that no pair becomes a row unless it links.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from wordshift.session import ensure_checkpoint_dir, run_folder
 
 #: From this size, sets use lists for half of all n-grams.
 LARGE = 220
-#: Longer lists are compared with one set first, then in chunks.
+#: Sets of longer lists that are left after the first comparison meet in chunks, not pair by pair.
 SHORT_LIST = 32
 #: About how many sets of a long list form a chunk.
 CHUNK = 512
@@ -42,6 +42,8 @@ CHUNK = 512
 WIDTH = 4096
 #: Compared sets of at most so many bytes together are sent to every task, not shuffled pair by pair.
 SHARED_BYTES = 1 << 26
+#: Compared texts whose ids and hashes are sent to every task, at most, at 24 bytes each.
+SHARED_TEXTS = 2_000_000
 #: Links of at most so many bytes together are followed in one task, at 16 bytes for each text that has one.
 FOLLOWED_BYTES = 1 << 26
 #: Stands for a null id.
@@ -241,32 +243,29 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
         def run() -> Iterator[tuple[int, int, bytes]]:
             blocks: dict[int, list[bytes]] = {FOUND: []}
             yield from _each(batches, (FOUND,), blocks)
-            columns = _sorted(blocks.pop(FOUND), _FOUND)
-            grams, names, size, alone, average = columns
+            grams, names, size, alone, average = _sorted(blocks.pop(FOUND), _FOUND)
             edges = _runs(grams)
             sizes = np.diff(edges)
-            pairs = []
-            for length in range(2, SHORT_LIST + 1):
-                first = edges[:-1][sizes == length]
-                for x, y in combinations(range(length), 2):
-                    a, b = first + x, first + y
-                    near = _may_be_similar(size[a].astype(np.int64), alone[a], size[b], alone[b], percent)
-                    pairs.append(np.stack((names[a[near]], names[b[near]])))
+            if not len(sizes):
+                return
             # lists of the same sets are one list
-            long = np.repeat(sizes > SHORT_LIST, sizes)
-            grams, names, size, alone, average = (c[long] for c in columns)
-            edges = _runs(grams)
-            sizes = np.diff(edges)
-            sums = np.add.reduceat(hashing.mix(names.view(np.uint64)), edges[:-1]) if len(names) else grams
-            kept = np.zeros(len(sizes), bool)
-            kept[np.unique(sums, return_index=True)[1]] = True
-            kept = np.repeat(kept, sizes)
-            yield from _sent(FOUND, np.zeros(kept.sum(), np.int32), [np.repeat(sums, sizes)[kept], names[kept], size[kept], alone[kept], average[kept]])
-            if pairs:
-                a, b = np.concatenate(pairs, 1)
-                order = np.lexsort((b, a))
-                first = order[_runs(a[order], b[order])[:-1]]
-                yield from _sent(PAIRS, np.zeros(len(first), np.int32), [a[first], b[first]])
+            sums = np.add.reduceat(hashing.mix(names.view(np.uint64)), edges[:-1])
+            once = np.zeros(len(sizes), bool)
+            once[np.unique(sums, return_index=True)[1]] = True
+            once &= sizes > 1
+            kept = np.repeat(once, sizes)
+            sums, sizes = np.repeat(sums, sizes)[kept], sizes[once]
+            names, size, alone, average = (c[kept] for c in (names, size, alone, average))
+            # the set with the commonest elements is the likeliest centre of a group
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            centre = np.repeat(np.lexsort((names, average, owner))[np.cumsum(sizes) - 1], sizes)
+            near = _may_be_similar(size.astype(np.int64), alone, size[centre], alone[centre], percent) & (names != names[centre])
+            a, b = np.minimum(names, names[centre])[near], np.maximum(names, names[centre])[near]
+            order = np.lexsort((b, a))
+            first = order[_runs(a[order], b[order])[:-1]]
+            yield from _sent(PAIRS, np.zeros(len(first), np.int32), [a[first], b[first]])
+            more = np.repeat(sizes > 2, sizes)
+            yield from _sent(FOUND, np.zeros(more.sum(), np.int32), [c[more] for c in (sums, names, size, alone, average)])
 
         return exchange.rows(run(), _BLOCKS)
 
@@ -363,8 +362,17 @@ def _compared(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
 def _mixed(lists: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of the lists that hold more than one component, with their component."""
     placed = lists.join(labels, "name", "left").withColumn("component", F.coalesce("component", "name"))
-    mixed = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return placed.join(mixed.select("list"), "list").checkpoint()
+    mixed = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length")).where("low != high")
+    return placed.join(mixed.select("list", "length"), "list").checkpoint()
+
+
+def _rest_of_short_lists(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each short list that may be similar and belong to different components."""
+    short = placed.where(F.col("length") <= SHORT_LIST).drop("length")
+    other = short.select("list", *[F.col(c).alias(f"other_{c}") for c in short.columns if c != "list"])
+    pairs = short.join(other, "list").where("name < other_name AND component != other_component")
+    near = _may_be_similar(F.col("size"), F.col("alone"), F.col("other_size"), F.col("other_alone"), percent, F.least)
+    return pairs.where(near).select(F.col("name").alias("a"), F.col("other_name").alias("b")).distinct()
 
 
 def _links_of_chunks(table: pa.Table, percent: int) -> pa.Table:
@@ -426,7 +434,7 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     # one text of each set that is compared
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).unionAll(lists.select("name")).distinct()
-    chosen = members.join(wanted, "name").groupBy("name").agg(F.min(F.struct("id", "key")).alias("x")).select("name", "x.id", "x.key")
+    chosen = members.join(wanted, "name").groupBy("name").agg(F.min(F.struct("id", "key")).alias("x")).select("name", "x.id", "x.key").checkpoint()
 
     def elements_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -435,6 +443,8 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 values = [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.record_batch([batch.column(0).slice(block.first, len(values)), pa.array(values, pa.binary())], names=["name", "elements"])
 
+    if chosen.count() <= SHARED_TEXTS:
+        chosen = F.broadcast(chosen)  # else the join moves every text
     compared = texts.join(chosen, ["id", "key"]).dropDuplicates(["name"]).select("name", "text")
     compared.mapInArrow(elements_of, "name long, elements binary").write.parquet(f"{path}/sets")
     elements = spark.read.schema("name long, elements binary").parquet(f"{path}/sets")
@@ -444,13 +454,8 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     links = _compared(pairs, elements, percent).checkpoint()
     placed = _mixed(lists, _components(links))
-    # the set with the commonest elements is the likeliest centre of a group
-    centres = placed.groupBy("list").agg(F.max(F.struct("average", "name", "size", "alone", "component")).alias("x"))
-    met = placed.join(centres, "list").where("component != x.component")
-    met = met.where(_may_be_similar(F.col("size"), F.col("alone"), F.col("x.size"), F.col("x.alone"), percent, F.least))
-    met = met.select(F.least("x.name", "name").alias("a"), F.greatest("x.name", "name").alias("b"))
-    links = links.unionAll(_compared(met.distinct(), elements, percent)).checkpoint()
-    placed = _mixed(lists, _components(links))
+    links = links.unionAll(_compared(_rest_of_short_lists(placed, percent), elements, percent)).checkpoint()
+    placed = _mixed(placed.where("length > %d" % SHORT_LIST).drop("component", "length"), _components(links))
     labels = _components(links.unionAll(_compared_in_chunks(placed, elements, percent)))
     return members.join(labels, "name", "left").select("id", "key", "size", "name", F.coalesce("component", "name").alias("component"))
 
