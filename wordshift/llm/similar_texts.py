@@ -40,8 +40,6 @@ SHORT_LIST = 32
 CHUNK = 512
 #: Elements that two chunks are compared by at once.
 WIDTH = 4096
-#: Compared sets of at most so many bytes together are sent to every task, not shuffled pair by pair.
-SHARED_BYTES = 1 << 26
 #: Compared texts whose ids and hashes are sent to every task, at most, at 24 bytes each.
 SHARED_TEXTS = 2_000_000
 #: Links of at most so many bytes together are followed in one task, at 16 bytes for each text that has one.
@@ -49,7 +47,7 @@ FOLLOWED_BYTES = 1 << 26
 #: Stands for a null id.
 _NO_ID = 2**63 - 1
 #: Elements that a task holds before it sends them.
-HELD = 8_000_000
+HELD = 4_000_000
 
 DOCS, LISTED, SLACK, COUNTED, FOUND, PAIRS = range(6)
 _DOC = ("<i8", "<i8", "<i8", "<u4")  # document id, document key, set, size
@@ -449,9 +447,6 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     compared.mapInArrow(elements_of, "name long, elements binary").write.parquet(f"{path}/sets")
     elements = spark.read.schema("name long, elements binary").parquet(f"{path}/sets")
 
-    if (elements.agg(F.sum(F.octet_length("elements"))).first()[0] or 0) <= SHARED_BYTES:
-        elements = F.broadcast(elements)
-
     links = _compared(pairs, elements, percent).checkpoint()
     placed = _mixed(lists, _components(links))
     links = links.unionAll(_compared(_rest_of_short_lists(placed, percent), elements, percent)).checkpoint()
