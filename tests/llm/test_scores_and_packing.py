@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pyspark.sql.functions as F
 
-from wordshift.llm import decontamination, jobs, packing, quality, url_filter, vector_search
+from wordshift.llm import decontamination, jobs, quality, url_filter, vector_search
 
 
 def test_largest_products_match_brute_force(spark):
@@ -52,8 +52,9 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     texts = [None, "", "Hello  world,\n it's <b>1234</b> é 世界 ", "one two three " * 900, "a b", "a b"]
+    texts += ["<|endoftext|>", "a <|endoftext|> b", "<|endoftext|><|endoftext|>  x <|endoftext", " \n<|endoftext|>\n"]
     rows = [(i, t, 1) for i, t in enumerate(texts)]
-    pieces = packing.pack(spark.createDataFrame(rows, "doc_id int, text string, part int")).collect()
+    pieces = jobs.packed(spark.createDataFrame(rows, "doc_id int, text string, part int")).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)

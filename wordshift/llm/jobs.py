@@ -94,8 +94,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Training sequences of 1024 tokens from all documents, one row for each piece of a document."""
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(read(spark, data_dir, "documents"), ranks_path=ranks).drop("ids")
+    return packed(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``packing.pack`` with the 50k byte-level vocabulary and its markers."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packing.pack(docs, ranks_path=f"{path}.tiktoken", marks=packing.markers(f"{path}.json"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

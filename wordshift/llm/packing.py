@@ -16,6 +16,7 @@ Nothing is sorted or shuffled but the partition totals.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -49,16 +50,23 @@ class _WordIds(dict):
         return ids
 
 
+def markers(vocabulary_path: str) -> dict[str, int]:
+    """Ids of the strings that a tokenizer file names as tokens of their own, such as ``<|endoftext|>``."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Tokenizer:
-    """Byte-level BPE ids of texts; markers such as ``<|endoftext|>`` are ordinary text."""
+    """Byte-level BPE ids of texts, in which ``marks`` have ids of their own."""
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, ranks_path: str, marks: dict[str, int] | None = None):
         import regex
         import tiktoken
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marks or {})
+        self.marks = tuple(marks or ())
         self.word_ids = _WordIds(self.encoding)
         self.wide_space = regex.compile(r"\s\s|^\s|\s$")
 
@@ -70,6 +78,8 @@ class Tokenizer:
         """
         if not text:
             return b""
+        if any(mark in text for mark in self.marks):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         if self.wide_space.search(text):
             return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         first, *rest = text.split(" ")
@@ -77,11 +87,11 @@ class Tokenizer:
         return start + b"".join(map(self.word_ids.__getitem__, rest))
 
 
-def tokenize(docs: DataFrame, ranks_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
+def tokenize(docs: DataFrame, ranks_path: str, marks: dict[str, int], end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Ids of each document (a null text is empty) and where they start in their partition's stream."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, place = Tokenizer(ranks_path), TaskContext.get().partitionId(), 0
+        tokenizer, part, place = Tokenizer(ranks_path, marks), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 1000):
@@ -108,6 +118,7 @@ def pack(
     docs: DataFrame,
     length: int = 1024,
     ranks_path: str | None = None,
+    marks: dict[str, int] | None = None,
     end_id: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -121,12 +132,12 @@ def pack(
     ignored. The order of documents is that of the input's partitions.
 
     ``ranks_path`` names the rank file of the vocabulary; by default that of 50k ids in
-    the folder TOKENIZER_DIR.
+    the folder TOKENIZER_DIR. ``marks`` maps strings to ids of their own; others are plain text.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     spark = docs.sparkSession
     path = run_folder(spark, "token-streams")
-    tokenize(docs, ranks_path, end_id, id_col, text_col).write.parquet(path)
+    tokenize(docs, ranks_path, marks or {}, end_id, id_col, text_col).write.parquet(path)
     streams = spark.read.parquet(path)
 
     totals = streams.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
