@@ -6,13 +6,11 @@ Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
-import os
-
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from wordshift.llm import decontamination, packing, personal_data, quality, similar_texts
-from wordshift.llm.jobs import read
+from wordshift.llm import decontamination, personal_data, quality, similar_texts
+from wordshift.llm.jobs import packed, read
 from wordshift.session import run_folder
 
 
@@ -40,7 +38,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sequences of 1024 tokens, one row for each piece of a document."""
-    return packing.pack(docs, ranks_path=os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed(docs)
 
 
 STAGES = [
