@@ -46,8 +46,10 @@ SHARED_TEXTS = 2_000_000
 FOLLOWED_BYTES = 1 << 26
 #: Stands for a null id.
 _NO_ID = 2**63 - 1
+#: Bytes that a task hands over at once.
+SENT_BYTES = 1 << 24
 #: Elements that a task holds before it sends them.
-HELD = 4_000_000
+HELD = 2_000_000
 
 DOCS, LISTED, SLACK, COUNTED, FOUND, PAIRS = range(6)
 _DOC = ("<i8", "<i8", "<i8", "<u4")  # document id, document key, set, size
@@ -199,7 +201,7 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
                         held, count = [], 0
             yield from flush()
 
-        return exchange.rows(send(), _BLOCKS)
+        return exchange.rows(send(), _BLOCKS, SENT_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def run() -> Iterator[tuple[int, int, bytes]]:
@@ -211,7 +213,7 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
             seen = times > 1
             yield from _sent(COUNTED, _target(names[seen], parts), [names[seen], grams[seen], times[seen].astype(np.uint32)])
 
-        return exchange.rows(run(), _BLOCKS)
+        return exchange.rows(run(), _BLOCKS, SENT_BYTES)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def run() -> Iterator[tuple[int, int, bytes]]:
@@ -235,7 +237,7 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
                 columns = [grams, names, *(np.repeat(c, shared) for c in (size[at], alone.astype(np.uint32), average))]
                 yield from _sent(FOUND, _target(grams[chosen], parts), [c[chosen] for c in columns])
 
-        return exchange.rows(run(), _BLOCKS)
+        return exchange.rows(run(), _BLOCKS, SENT_BYTES)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def run() -> Iterator[tuple[int, int, bytes]]:
@@ -265,7 +267,7 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
             more = np.repeat(sizes > 2, sizes)
             yield from _sent(FOUND, np.zeros(more.sum(), np.int32), [c[more] for c in (sums, names, size, alone, average)])
 
-        return exchange.rows(run(), _BLOCKS)
+        return exchange.rows(run(), _BLOCKS, SENT_BYTES)
 
     found = docs.select("id", "key", "text").mapInArrow(spread, _SCHEMA)
     for step in (count, rarest, pair):
