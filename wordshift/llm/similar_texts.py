@@ -46,10 +46,12 @@ SHARED_TEXTS = 2_000_000
 FOLLOWED_BYTES = 1 << 26
 #: Stands for a null id.
 _NO_ID = 2**63 - 1
+#: Bytes of text that are hashed at once; the arrays made on the way are many times as large.
+HASHED_BYTES = 1 << 19
 #: Bytes that a task hands over at once.
 SENT_BYTES = 1 << 24
 #: Elements that a task holds before it sends them.
-HELD = 2_000_000
+HELD = 1_000_000
 
 DOCS, LISTED, SLACK, COUNTED, FOUND, PAIRS = range(6)
 _DOC = ("<i8", "<i8", "<i8", "<u4")  # document id, document key, set, size
@@ -191,7 +193,7 @@ def _candidates(docs: DataFrame, words: int, percent: int, parts: int) -> DataFr
 
             for batch in batches:
                 ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-                for block in hashing.blocks(batch.column(2)):
+                for block in hashing.blocks(batch.column(2), HASHED_BYTES):
                     hashes, bounds = sets(block, words)
                     own = slice(block.first, block.first + len(bounds) - 1)
                     held.append((ids[own], keys[own], hashes, np.diff(bounds)))
@@ -438,7 +440,7 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def elements_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in hashing.blocks(batch.column(1)):
+            for block in hashing.blocks(batch.column(1), HASHED_BYTES):
                 hashes, bounds = sets(block, words)
                 values = [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.record_batch([batch.column(0).slice(block.first, len(values)), pa.array(values, pa.binary())], names=["name", "elements"])
