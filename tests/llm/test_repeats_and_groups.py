@@ -77,7 +77,7 @@ def brute_groups(texts, words, percent):
 def test_groups_match_brute_force(spark, monkeypatch, short_list, chunk, most_bytes):
     monkeypatch.setattr(similar_texts, "SHORT_LIST", short_list)
     monkeypatch.setattr(similar_texts, "CHUNK", chunk)
-    monkeypatch.setattr(similar_texts, "SHARED_BYTES", most_bytes)
+    monkeypatch.setattr(similar_texts, "SHARED_TEXTS", most_bytes)
     monkeypatch.setattr(similar_texts, "FOLLOWED_BYTES", most_bytes)
     texts = made_up_texts()
     found = similar_texts.group(spark.createDataFrame(rows_of(texts), SCHEMA), words=4, percent=85).collect()
