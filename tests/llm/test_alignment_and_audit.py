@@ -18,7 +18,7 @@ _BYTE_OF = {chr(b): b for b in _SHOWN} | {chr(256 + n): b for n, b in enumerate(
 TEXTS = [
     None, "", "Hello  world,\n it's <b>1234</b> é 世界 ", "<|endoftext|> and <s> stay text", "a ▁ b", " \t x\r\n;\r y", "one two three " * 700, "tea tea", "tea tea",
     "x" * 5000, "👩‍👩‍👧 é \x00  　", "   ", "Ünïcödé wörds thändtion" * 3, "\n\n\n",
-]
+]
 
 
 def _expected(texts, folder):

@@ -42,7 +42,7 @@ def test_longest_rule_decides_a_url(spark):
     assert found[:4] == [
         ("www.example.com", "/en/1", "www.example.com/en/", "allow"), ("a.example.com", "/en/1", "example.com/en/", "block"),
         ("example.com", "/fr", "com/", "allow"), ("x.net", "/es/", "net/es/", "block"),
-    ]
+    ]
     assert found[4][:3] == found[5][:3] == ("", "", None) and found[6][2] is None
     assert all(verdict in ("allow", "block") for *_, verdict in found)
 

@@ -98,7 +98,7 @@ def build(items: list[tuple[int, str]], overlap: float) -> Index:
     return Index(
         np.array([i for i, _ in items]), vocabulary, slots, tops, np.searchsorted(word, np.arange(len(vocabulary) + 1)),
         owner, weights, needed, keys["hash"].copy(), keys["item"].copy(), keys["part"].copy(), sizes,
-    )
+    )
 
 
 def _scores(index: Index, words: np.ndarray) -> np.ndarray:

@@ -315,4 +315,4 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     return both.select(
         "doc_id", "n_tokens", (F.col("known") + F.col("rare_known")).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         (whole - F.col("n_tokens") * per_token).alias("base_score"), (whole + F.col("log_slots")).alias("score"),
-    )
+    )

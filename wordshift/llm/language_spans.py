@@ -31,7 +31,7 @@ SCRIPTS = [
     (0x900, "indic"), (0xE00, "southeast asian"), (0x10A0, "georgian"), (0x1100, "hangul"), (0x1200, "other"),
     (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"),
     (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"), (0x323B0, "other"),
-]
+]
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 
 _STARTS = np.array([0, *(start for start, _ in SCRIPTS)])

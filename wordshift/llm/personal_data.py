@@ -149,7 +149,7 @@ def describe(text: str, span: Span) -> list[float]:
         len(set(digits)), sum(x.isalpha() for x in inner), *(inner.count(x) for x in " .-(,/@"), inner[:1] in ("+", "("), inner[:2] == "00",
         max((int(x[:9]) for x in groups), default=0), before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in ('"', "=", ":", "#", "$"), before[-2:].isspace(),
         *(bool(cue.search(before)) for cue in _CUES),
-    ]
+    ]
 
 
 def fit(docs: DataFrame, candidates: int = TRAINING_CANDIDATES, precision: float = 0.95, text_col: str = "text") -> SpanModel:
