@@ -9,7 +9,6 @@ axis, so no order reads the documents again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
