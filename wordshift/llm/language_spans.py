@@ -50,6 +50,7 @@ class _Letters(NamedTuple):
     triples: np.ndarray  # hashed triple around each letter byte
     starts: np.ndarray  # first of those of each word
     scripts: np.ndarray  # script of each word's first letter
+    places: np.ndarray  # code points of the text before each word
     bounds: np.ndarray  # first word of each text, and the number of words
 
 
@@ -78,7 +79,10 @@ def _letters(block: hashing.Block) -> _Letters:
     first = np.zeros(len(data) + 1, np.int64)
     first[lead] = points
     scripts = _NUMBERS[np.searchsorted(_STARTS, first[starts], "right") - 1]
-    return _Letters(triples, places[starts] - 1, scripts, np.searchsorted(starts, offsets))
+    points_before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    bounds = np.searchsorted(starts, offsets)
+    begins = points_before[starts] - np.repeat(points_before[offsets[:-1]], np.diff(bounds))
+    return _Letters(triples, places[starts] - 1, scripts, begins, bounds)
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
@@ -119,13 +123,27 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", row
     return LanguageModel(languages, np.log(triples / triples.sum(0)).astype(np.float32), np.where(used, 0, -1000).astype(np.float32))
 
 
-def word_scores(block: hashing.Block, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """[word, language] scores, letters (bytes) of each word, and the first word of each text."""
+def word_scores(block: hashing.Block, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """[word, language] scores, letters (bytes) and first code point of each word, and the first word of each text."""
     found = _letters(block)
     if not len(found.starts):
-        return np.zeros((0, len(model.languages)), np.float32), np.zeros(0, np.int64), found.bounds
+        return np.zeros((0, len(model.languages)), np.float32), np.zeros(0, np.int64), np.zeros(0, np.int64), found.bounds
     scores = np.add.reduceat(model.triples[found.triples], found.starts, axis=0) + model.allowed[found.scripts]
-    return scores, np.diff(np.append(found.starts, len(found.triples))), found.bounds
+    return scores, np.diff(np.append(found.starts, len(found.triples))), found.places, found.bounds
+
+
+def _spans(path: np.ndarray, places: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, languages: np.ndarray) -> pa.Array:
+    """Runs of words in one language for each text: lang, start, end; a run ends where the next one or the text does."""
+    first = np.ones(len(path), bool)
+    np.not_equal(path[1:], path[:-1], out=first[1:])
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    runs = np.flatnonzero(first)
+    of_text = np.searchsorted(runs, bounds)
+    starts, ends = places[runs], np.append(places[runs][1:], 0)
+    last = of_text[1:][np.diff(of_text) > 0] - 1
+    ends[last] = lengths[np.diff(of_text) > 0]
+    found = pa.StructArray.from_arrays([pa.array(languages[path[runs]], pa.string()), pa.array(starts, pa.int64()), pa.array(ends[: len(runs)], pa.int64())], names=["lang", "start", "end"])
+    return pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), found)
 
 
 def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
@@ -134,7 +152,8 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nda
     All texts advance together, word by word; longer texts come first, so those still
     running are always the first rows.
     """
-    path = np.zeros(len(scores), np.int8)
+    number = np.min_scalar_type(-max(1, scores.shape[1]))  # the smallest integers that can name every language
+    path = np.zeros(len(scores), number)
     lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
     order = order[lengths[order] > 0]
@@ -143,12 +162,12 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nda
     starts, lengths = bounds[:-1][order], lengths[order]
     running = len(order) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), "right")
     best = scores[starts].copy()
-    came = np.zeros(scores.shape, np.int8)  # language of the word before, on the best way to this one
-    same = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.zeros(scores.shape, number)  # language of the word before, on the best way to this one
+    same = np.arange(scores.shape[1], dtype=number)
     for t in range(1, lengths[0]):
         k = running[t]
         now = best[:k]
-        top = now.argmax(1).astype(np.int8)[:, None]
+        top = now.argmax(1).astype(number)[:, None]
         changed = now.max(1, keepdims=True) - penalty
         at = starts[:k] + t
         came[at] = np.where(now >= changed, same, top)
@@ -165,19 +184,23 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nda
 
 
 def label(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` with lang_pred, score and lang_shares.
+    """Every row of ``docs`` with lang_pred, score, lang_shares and lang_spans.
 
     lang_shares lists each language of the text with its share of the letters, largest
     first; lang_pred is the first of these and score its share (0 to 1; ties go to the
-    first language in order). A text that is null or without letters gets ``und``, 0
-    and an empty list. Columns of these names are replaced.
+    first language in order). lang_spans lists the stretches of one language each as lang,
+    start and end in code points, from a first word to the next span or the end of the
+    text. A text that is null or without letters gets ``und``, 0 and empty lists; an empty
+    table gives an empty one, and repeated rows are labelled alike. Columns of these names
+    are replaced.
     """
-    added = ["lang_pred", "score", "lang_shares"]
+    added = ["lang_pred", "score", "lang_shares", "lang_spans"]
     docs = docs.drop(*added)
     names = docs.columns
     where = names.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     pair = pa.struct([("lang", pa.string()), ("share", pa.float64())])
+    span = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -185,24 +208,28 @@ def label(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, text_col
         for batch in batches:
             for first in range(0, len(batch), 4000):
                 part = batch.slice(first, 4000)
-                scores, letters, bounds = [np.zeros((0, n), np.float32)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+                scores, letters, places, bounds = [np.zeros((0, n), np.float32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
                 for block in hashing.blocks(part.column(where)):
-                    s, lengths, b = word_scores(block, model)
+                    s, lengths, begins, b = word_scores(block, model)
                     scores.append(s)
                     letters.append(lengths)
+                    places.append(begins)
                     bounds.append(b[1:] + bounds[-1][-1])
                 bounds, letters = np.concatenate(bounds), np.concatenate(letters)
                 if n:
                     path = best_paths(np.concatenate(scores), bounds, penalty)
                     texts = np.repeat(np.arange(len(part)), np.diff(bounds))
                     totals = np.bincount(texts * n + path, letters, len(part) * n).reshape(-1, n)
+                    sizes = pc.fill_null(pc.utf8_length(part.column(where).cast(pa.string())), 0).to_numpy(zero_copy_only=False)
+                    spans = _spans(path, np.concatenate(places), bounds, sizes, languages)
                 else:
                     totals = np.zeros((len(part), 1))
+                    spans = pa.array([[]] * len(part), span)
                 shares = totals / np.maximum(totals.sum(1, keepdims=True), 1)
                 top = np.where(totals.any(1), shares.argmax(1), n)
                 order = np.argsort(-shares, axis=1, kind="stable")
                 lists = [[{"lang": languages[k], "share": row[k]} for k in ks if row[k] > 0] for row, ks in zip(shares.tolist(), order.tolist())]
-                yield pa.record_batch([*part.columns, pa.array(languages[top], pa.string()), pa.array(shares.max(1)), pa.array(lists, pa.list_(pair))], names=[*names, *added])
+                yield pa.record_batch([*part.columns, pa.array(languages[top], pa.string()), pa.array(shares.max(1)), pa.array(lists, pa.list_(pair)), spans], names=[*names, *added])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{schema}, lang_pred string, score double, lang_shares array<struct<lang:string,share:double>>")
+    return docs.mapInArrow(run, f"{schema}, lang_pred string, score double, lang_shares array<struct<lang:string,share:double>>, lang_spans array<struct<lang:string,start:bigint,end:bigint>>")

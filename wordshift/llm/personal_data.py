@@ -1,16 +1,20 @@
 """Personal data in texts: strict formats, and boosted trees over a wider set of candidates.
 
 Emails, IP addresses, card numbers and phone numbers in their strict formats are
-always spans. Wide patterns propose further candidates of each kind, such as phone
-numbers without a plus sign or emails with the at sign written out. Boosted trees see
-a candidate's format and the words around it, learn from strict spans against
-candidates that strict rules turn down, and add those that look like real ones. The
-score that a candidate needs is set for each kind on rows held back from fitting.
+always spans. Wide patterns propose further, overlapping candidates of each kind, such
+as phone numbers without a plus sign or emails with the at sign written out. Boosted
+trees see a candidate's format and the words around it and add those that look like
+real ones. They learn from the corpus's own strict spans, rewritten in the forms that
+people also use, against the same spans in other roles (order numbers, versions) and
+against dates, series and mistyped numbers. The score that a candidate needs is set
+for each kind on texts held back from fitting.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,8 +27,9 @@ from pyspark.sql import DataFrame
 from wordshift.llm import boosting
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Candidates that the trees are fitted on, at most.
+#: Cases that the trees are fitted on, at most, and texts that they are taken from, at most about.
 TRAINING_CANDIDATES = 20_000
+TRAINING_TEXTS = 20_000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -32,12 +37,13 @@ _DOTTED = re.compile(r"[0-9][0-9.]*+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]|\b(?:at|AT)\b")
-#: Wide patterns of candidates by kind; all lengths are bounded.
+_DOT = r"(?: ?[\[(](?:\.|dot)[\])] ?| dot |\.)"
+#: Wide patterns of candidates by kind; all lengths are bounded. Group 1 is the candidate, and numbers may overlap.
 WIDE = {
-    "email": re.compile(r"[\w.%+-]{1,64}(?: ?[\[(]at[\])] ?| at |@)[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}){1,5}", re.I),
-    "ip": re.compile(r"(?<![0-9.])[0-9]{1,4}(?:[.,][0-9]{1,4}){3}(?![0-9.])"),
-    "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[ .\-/]?[0-9]{2,6}){2,4}(?![0-9])"),
-    "phone": re.compile(r"(?<![0-9+])(?:\+|00)?[ ]?\(?[0-9]{1,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){2,5}(?![0-9])"),
+    "email": re.compile(rf"([\w.%+-]{{1,64}}(?: ?[\[(]at[\])] ?| at |@)[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,5}})", re.I),
+    "ip": re.compile(rf"(?<![0-9.])([0-9]{{1,4}}(?:(?:{_DOT}|,)[0-9]{{1,4}}){{3}})(?![0-9.])", re.I),
+    "card": re.compile(r"(?<![0-9])(?=([0-9]{4}(?:[ .\-/]{0,3}[0-9]{2,6}){2,4})(?![0-9]))"),
+    "phone": re.compile(r"(?<![0-9+(])(?=((?:(?:\+|00) ?)?\(?[0-9]{1,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){2,5})(?![0-9]))"),
 }
 
 
@@ -123,7 +129,7 @@ def wide_candidates(text: str, strict: dict[str, list[Span]]) -> list[tuple[str,
     out = []
     for kind, pattern in WIDE.items():
         for found in pattern.finditer(text):
-            start, end = found.span()
+            start, end = found.span(1)
             if furthest[np.searchsorted(starts, end)] <= start:
                 out.append((kind, Span(start, end)))
     return out
@@ -135,44 +141,118 @@ _CUES = [
     re.compile(r"\bip\b|address|host|server|login", re.I),
     re.compile(r"card|visa|credit|payment|account", re.I),
     re.compile(r"phone|call|tel\b|mobile|fax|whatsapp", re.I),
-    re.compile(r"\bid\b|order|invoice|version|isbn|page|number|no\.", re.I),
+    re.compile(r"\bid\b|order|invoice|version|isbn|page|number|no\.|part|ticket|release|between|from|since|visit|more|available|look", re.I),
 ]
+_NUMBER_GOES_ON = tuple("0123456789+")  # before a candidate, a sign that more belongs to it
+_YEAR = re.compile("(?:19|20)[0-9][0-9]$")
 
 
 def describe(text: str, span: Span) -> list[float]:
-    """Format and context of a candidate; nothing here repeats the strict rules themselves."""
+    """Format and context of a candidate."""
     inner, before, after = text[span.start : span.end], text[max(0, span.start - 30) : span.start], text[span.end : span.end + 15]
     digits = [x for x in inner if x in "0123456789"]
     groups = re.findall("[0-9]+", inner)
     return [
         len(inner), len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
-        len(set(digits)), sum(x.isalpha() for x in inner), *(inner.count(x) for x in " .-(,/@"), inner[:1] in ("+", "("), inner[:2] == "00",
-        max((int(x[:9]) for x in groups), default=0), before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in ('"', "=", ":", "#", "$"), before[-2:].isspace(),
-        *(bool(cue.search(before)) for cue in _CUES),
+        len(set(digits)), sum(x.isalpha() for x in inner), *(inner.count(x) for x in " .-([,/@"), inner[:1] in ("+", "("), inner[:2] == "00", inner[:1] == "0",
+        max((int(x[:9]) for x in groups), default=0), before[-1:].isalnum(), before.rstrip(" -./(")[-1:] in _NUMBER_GOES_ON, after[:1].isalnum(), before[-1:] in ('"', "=", ":", "#", "$"), before[-2:].isspace(),
+        bool(digits) and _luhn("".join(digits)), sum(bool(_YEAR.match(x)) for x in groups), len(re.findall(r"\bdot\b", inner, re.I)),
+        *(bool(cue.search(before)) for cue in _CUES), bool(_CUES[-1].match(inner)),
     ]
 
 
-def fit(docs: DataFrame, candidates: int = TRAINING_CANDIDATES, precision: float = 0.95, text_col: str = "text") -> SpanModel:
-    """Fit the trees on at most about ``candidates`` candidates, from texts chosen by a hash.
-
-    Strict spans are the positive cases. A fifth of the texts sets the needed scores: the
-    lowest at which ``precision`` of the held-back candidates are strict spans.
+#: Words that lead to a span of each kind, and words that give a number or name another role.
+_LEADS = {
+    "email": ["mail me: ", "contact ", "write to "],
+    "ip": ["host ", "server ", "address: "],
+    "card": ["card ", "visa ", "payment with "],
+    "phone": ["phone: ", "call me on ", "tel "],
+}
+_ROLES = ["order ", "invoice ", "isbn ", "part number ", "ticket no. ", "version ", "page id "]
+
+
+def _rewritten(kind: str, found: str, draw: random.Random) -> str:
+    """A strict span in another form that people use for the same thing."""
+    if kind == "email":
+        at, dot = draw.choice([(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" [at] ", "."), (" at ", ".")])
+        name, host = found.split("@")
+        return name.rpartition(".")[draw.choice([0, 2])] + at + host.replace(".", dot) if "." in name.strip(".") else name + at + host.replace(".", dot)
+    digits = _digits(found)
+    if kind == "ip":
+        parts = draw.choice([found.split("."), [str(draw.randrange(2 ** draw.choice([1, 4, 8]))) for _ in range(4)]])  # short ones, too
+        return draw.choice(["[.]", "(.)", " dot ", "[dot]"]).join(parts)
+    if kind == "card":
+        return draw.choice([".", "/", " - ", "  "]).join(digits[k : k + 4] for k in range(0, len(digits), 4))
+    groups = re.findall("[0-9]+", found)
+    local = groups[1:] if len(groups) > 2 else [digits[2:]]  # without the country's code
+    local = "".join(str(draw.randrange(10)) for _ in "".join(local))  # the form matters, not the corpus's numbers
+    first, second = draw.choice([(3, 3), (3, 4), (4, 3)])
+    parts = [local[:first], local[first : first + second], local[first + second :]]
+    mark = draw.choice([" ", "-", "."])
+    return draw.choice([found, "00" + found[1:], f"({parts[0]}) {parts[1]}{mark}{parts[2]}", mark.join(parts), mark.join(["0" + parts[0][1:], *parts[1:]])])
+
+
+def _look_alike(kind: str, found: str, draw: random.Random) -> str:
+    """Something that the wide pattern of ``kind`` may propose, but that is no personal data."""
+    n = draw.randrange
+    if kind == "email":
+        host = found.split("@")[1]
+        return draw.choice([f"more at {host}", f"look at {host}", f"available at {host}", "arrived at home.Then", "stayed at work.They", "sold at 3.50"])
+    if kind == "ip":
+        parts = [n(10 ** draw.choice([1, 2, 3, 4])) for _ in range(3)]
+        parts.insert(n(4), n(256, draw.choice([1000, 10000])))  # more than a part can be
+        return draw.choice([",".join(str(n(10 ** draw.choice([1, 2, 3]))) for _ in range(4)), *(mark.join(map(str, parts)) for mark in (".", "[.]", " dot "))])
+    if kind == "card":
+        digits = _digits(found)
+        wrong = digits[:-1] + str((int(digits[-1]) + n(1, 10)) % 10)  # fails the checksum
+        return draw.choice(["", " ", "-", ".", "/"]).join(wrong[k : k + 4] for k in range(0, len(wrong), 4))
+    year, month, day = n(1900, 2100), n(1, 13), n(1, 29)
+    mark = draw.choice([" ", "-", ".", "/"])
+    return draw.choice([
+        mark.join(f"{n(10000):04}" for _ in range(4)), mark.join(str(n(1000)) for _ in range(4)), f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{day:02}/{month:02}/{year}", f"{year} {year + 1} {year + 2}", f"{year}-{month:02}-{day:02} {n(24):02}",
+        f"{n(1, 999)} {n(1000):03} {n(1000):03}", f"{n(10, 99)} {n(10, 99)} {n(10, 99)} {n(10, 99)}", f"{n(10, 99)}-{n(10, 99)}-{n(10, 99)}",
+    ])
+
+
+def training_cases(text: str) -> Iterator[tuple[str, int, list[float]]]:
+    """(kind, truth, features) of cases made from a text's strict spans; the same text gives the same cases."""
+    draw = random.Random(zlib.crc32(text.encode()))
+    for kind, spans in strict_spans(text).items():
+        for start, end in spans:
+            found, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 20]
+            for truth, lead, form in (
+                (1, "", _rewritten(kind, found, draw)),
+                (1, draw.choice(_LEADS[kind]), _rewritten(kind, found, draw)),
+                (0, draw.choice(_ROLES), _rewritten(kind, found, draw)),
+                (0, "", _look_alike(kind, found, draw)),
+                (0, draw.choice(_LEADS[kind] + _ROLES), _look_alike(kind, found, draw)),
+            ):
+                made, at = f"{before}{lead}{form}{after}", len(before) + len(lead)
+                for match in WIDE[kind].finditer(made):
+                    if match.start(1) < at + len(form) and match.end(1) > at:  # a part of the right span is no right span
+                        whole = match.span(1) == (at, at + len(form))
+                        yield kind, int(truth and whole), describe(made, Span(*match.span(1)))
+
+
+def fit(docs: DataFrame, candidates: int = TRAINING_CANDIDATES, precision: float = 0.95, text_col: str = "text", texts: int = TRAINING_TEXTS) -> SpanModel:
+    """Fit the trees on at most ``candidates`` different cases from about ``texts`` texts, both chosen by a hash.
+
+    A fifth of the texts sets the needed scores: the lowest at which ``precision`` of the
+    held-back cases are right. Repeated texts count once. A kind without strict spans in
+    the sample (as in an empty table) has no trees, and nothing is added to its strict spans.
     """
-    texts = docs.select(F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
-    total = texts.count()
-    if total > candidates:
-        texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * candidates / total))
+    rows = docs.select(F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
+    total = rows.count()
+    if total > texts:
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * texts / total))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                strict, held = strict_spans(text), hash_share(text)
-                rows += [(kind, 1, held, describe(text, s)) for kind, spans in strict.items() for s in spans[:50]]
-                rows += [(kind, 0, held, describe(text, s)) for kind, s in wide_candidates(text, strict)[:50]]
-            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.int32(), pa.bool_(), pa.list_(pa.float64())))], names=["kind", "truth", "held", "features"])
-
-    found = texts.mapInArrow(extract, "kind string, truth int, held boolean, features array<double>").toPandas()
+            cases = [(kind, truth, hash_share(text), features) for text in batch.column(0).to_pylist() for kind, truth, features in training_cases(text)]
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*cases) if cases else [[]] * 4, (pa.string(), pa.int32(), pa.bool_(), pa.list_(pa.float64())))], names=["kind", "truth", "held", "features"])
+
+    cases = rows.mapInArrow(extract, "kind string, truth int, held boolean, features array<double>").distinct()
+    found = cases.orderBy(F.xxhash64("kind", "truth", "held", "features"), "kind", "truth", "held", "features").limit(candidates).toPandas()
     trees, needed = {}, {}
     for kind in KINDS:
         own = found[found.kind == kind]
@@ -180,7 +260,7 @@ def fit(docs: DataFrame, candidates: int = TRAINING_CANDIDATES, precision: float
         truth, held = own.truth.to_numpy(float), own.held.to_numpy(bool)
         trees[kind] = boosting.fit(features[~held], truth[~held])
         scores = boosting.probability(trees[kind], features[held])
-        order = np.argsort(-scores)
+        order = np.argsort(-scores, kind="stable")
         right = np.cumsum(truth[held][order]) / np.arange(1, len(order) + 1)
         good = np.flatnonzero(right >= precision)
         needed[kind] = max(0.5, float(scores[order][good[-1]])) if len(good) and trees[kind].trees else 2.0
@@ -189,8 +269,6 @@ def fit(docs: DataFrame, candidates: int = TRAINING_CANDIDATES, precision: float
 
 def hash_share(text: str) -> bool:
     """Whether a text belongs to the fifth that is held back."""
-    import zlib
-
     return zlib.crc32(text.encode()) % 5 == 0
 
 
