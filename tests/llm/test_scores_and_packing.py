@@ -23,6 +23,12 @@ def test_largest_products_match_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 300, 50))
 
 
+def test_a_repeated_query_still_finds_different_rows(spark):
+    rows = [(0, [1.0, 0.0])] * 3 + [(i, [i / 8, 1.0]) for i in range(1, 8)]
+    found = vector_search.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, scale=8)
+    assert [(r["rank"], r.vec_id) for r in found.orderBy("rank").collect()] == [(1, 7), (2, 6), (3, 5), (4, 4), (5, 3)]
+
+
 def test_every_row_of_many_blocks_can_be_a_query(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERIES", 2)
     monkeypatch.setattr(vector_search, "CANDIDATES", 100)
@@ -47,6 +53,17 @@ def test_longest_rule_decides_a_url(spark):
     assert all(verdict in ("allow", "block") for *_, verdict in found)
 
 
+def test_trees_judge_urls_that_no_rule_decides(spark):
+    """The addresses are made up: listings carry numbers and parameters, articles carry words."""
+    article = lambda k, site: f"https://{site}/news/river-town-{'abcdefgh'[k % 8] * 3}/story"
+    listing = lambda k, site: f"https://{site}/x/{k * 7919 % 100000}/{k * 31}?id={k * 13}&page={k}&ref={k * k}"
+    known = [(article(k, "good.org"),) for k in range(300)] + [(listing(k, "bad.org"),) for k in range(300)]
+    unseen = [(article(k, "one.info"),) for k in range(50)] + [(listing(k, "two.info"),) for k in range(300, 350)]
+    found = url_filter.judge(spark.createDataFrame(known + unseen, "url string"), [("allow", "good.org/"), ("block", "bad.org/")]).where("rule IS NULL").collect()
+    right = [(r.verdict == "block") == ("?id=" in r.url) for r in found]
+    assert len(right) == 100 and sum(right) > 90
+
+
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
 

@@ -46,7 +46,7 @@ def ruling(host: Column, path: Column, rules: list[Rule]) -> tuple[Column, Colum
 
 def _measured(urls: DataFrame) -> DataFrame:
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
-    letters = F.array([F.length(url) - F.length(F.replace(url, F.lit(x))) for x in "aeiourstnl0123456789-./"])
+    letters = F.transform(F.array_distinct(F.split(url, "")), lambda x: F.length(url) - F.length(F.replace(url, x)))
     share = lambda n: F.when(n > 0, -n / F.length(url) * F.log2(n / F.length(url))).otherwise(0.0)
     digits = F.length(F.regexp_replace(url, "[^0-9]", ""))
     return urls.withColumns(
@@ -74,8 +74,10 @@ def judge(pages: DataFrame, rules: list[Rule], training_urls: int = TRAINING_URL
     The verdict is the rule's where one fits, else the trees': ``block`` from a probability
     of ``block_from``. The trees are fitted on at most about ``training_urls`` distinct URLs
     that rules decide, chosen by a hash; if those are all of one verdict (or there are
-    none), other URLs get that verdict (or ``allow``). A null URL, or one without ``://``,
-    has an empty host and path. Columns of these names are replaced.
+    none), other URLs get that verdict (or ``allow``). The 1,000 most frequent suffixes of
+    the sample have a share of blocked URLs of their own; others count as average. A null
+    URL, or one without ``://``, has an empty host and path; an empty table gives an empty
+    one, and repeated URLs are judged alike. Columns of these names are replaced.
     """
     added = ["host", "path", "rule", "verdict", "blocked_probability"]
     pages = pages.drop(*(c for c in added if c != url_col))

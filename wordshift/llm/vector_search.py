@@ -91,14 +91,15 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, id_
     Components count as floor(scale * x). Returns query_id, rank (from 1), vec_id, score;
     ties go to the smaller id, and a query never finds its own id. Vectors that are null or
     hold a null or a non-finite component take no part; of two lengths, the shorter counts
-    as ending in zeros; a row given twice is found twice. Scores must fit in 64 bits.
+    as ending in zeros. A row given twice is found twice, but asks once; if an id has several
+    vectors, the largest by component asks. Scores must fit in 64 bits.
     """
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
     real = F.col(vector_col).isNotNull() & ~F.exists(vector_col, lambda x: x.isNull() | F.isnan(x.cast("double")) | (F.abs(x.cast("double")) == float("inf")))
     rows = vectors.where(F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.when(real, whole).alias("v"), is_query.alias("asks")).where("v IS NOT NULL")
     blocks = _pack(rows.select("id", "v"), CANDIDATES)
-    asked = _pack(rows.where("asks").select("id", "v"), QUERIES)
+    asked = _pack(rows.where("asks").groupBy("id").agg(F.max("v").alias("v")), QUERIES)
     # every block of queries meets every block of candidates: both sides are blocks, and the work is what an exact search needs
     pairs = asked.toDF("query_ids", "queries", "query_dimensions").join(blocks)
 
