@@ -2,10 +2,12 @@
 
 import datetime as dt
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
-from wordshift.plans import changes, corpus
+from wordshift.plans import changes, corpus, learning
 from tests.conftest import rows
 
 YEARS = {"2010": "tea leaf tea pot\n", "2011": "tea leaf cup\ntea cup\n", "2013": "pot pot sun\n", "12": "odd year\n"}
@@ -43,3 +45,58 @@ def test_moves_in_the_pair_ranking(spark, folder, top):
     expected = [(now, i, a, b, rank(now, (a, b)), rank(before, (a, b)), rank(before, (a, b)) - rank(now, (a, b)), counts[now][a, b], counts[before][a, b])
                 for i, (_, a, b) in enumerate(expected, 1)]
     assert rows(changes.pair_rank_changes(spark, folder, top)) == expected
+
+
+def test_best_segments_match_all_divisions():
+    rng = np.random.default_rng(4)
+    sizes = rng.integers(50, 200, 6).astype(float)
+    counts = np.minimum(rng.poisson(rng.choice([1, 20, 40], (30, 6))), sizes)
+    counts[0] = 0
+    rate = lambda c, n: c * np.log(c / n) if c else 0.0
+    for row, begins in zip(counts, changes.best_segments(counts, sizes, 4.0)):
+        value = lambda cuts: sum(rate(row[a:b].sum(), sizes[a:b].sum()) for a, b in zip((0, *cuts), (*cuts, 6))) - 4.0 * len(cuts)
+        assert value(tuple(np.flatnonzero(begins))) == pytest.approx(max(value(c) for n in range(6) for c in combinations(range(1, 6), n)))
+
+
+def test_usage_changes_where_a_word_takes_over(spark, scratch):
+    lines = {y: "river town\n" * 50 + ("boat\n" if y < 2013 else "train\n") * 50 for y in (2010, 2011, 2013, 2014, 2015)}
+    texts = [(f"corpus/batch_000001/article_Tea-Lexipedia_{y}_1_2.txt", t, dt.datetime(2026, 1, 1)) for y, t in lines.items()]
+    spark.createDataFrame(texts, "path STRING, text STRING, uploaded_at TIMESTAMP_NTZ").write.parquet(f"{scratch}/article_texts.parquet")
+    spark.createDataFrame([("default", 1, "the")], "list_name STRING, line_no INT, line STRING").write.parquet(f"{scratch}/stoplist_lines.parquet")
+    found = rows(changes.usage_change_points(spark, scratch))
+    assert found == [("boat", "2013", 1 / 3, 0.0, 3), ("train", "2013", 0.0, 1 / 3, 3)]
+    empty = spark.read.parquet(f"{scratch}/article_texts.parquet").limit(0)
+    empty.write.parquet(f"{scratch}/none/article_texts.parquet")
+    spark.read.parquet(f"{scratch}/stoplist_lines.parquet").write.parquet(f"{scratch}/none/stoplist_lines.parquet")
+    assert changes.usage_change_points(spark, f"{scratch}/none").count() == 0
+
+
+def test_word_vectors_follow_the_company_of_words(spark):
+    """Made-up lines: in 2001 "mouse" stands with animals, in 2002 with machines; "cat" stays where it is."""
+    animals, machines = ["cat", "dog", "fur", "tail", "paw"], ["screen", "key", "disk", "cable", "plug"]
+    lines = [(y, [*group[k % 5 :], *group[: k % 5], *(["mouse"] if group is home else [])])
+             for y, home in (("2001", animals), ("2002", machines)) for group in (animals, machines) for k in range(20)]
+    vectors = learning.year_vectors(spark.createDataFrame([*lines, ("2001", ["alone"]), ("2001", [])], "year string, tokens array<string>")).checkpoint()
+    v = {(r.year, r.word): np.array(r.vector) for r in vectors.collect()}
+    assert len(v) == 22 and all(np.linalg.norm(x) == pytest.approx(1) for x in v.values())
+    assert v["2001", "mouse"] @ v["2001", "cat"] > v["2001", "mouse"] @ v["2001", "disk"] + 0.2
+    assert v["2002", "mouse"] @ v["2002", "disk"] > v["2002", "mouse"] @ v["2002", "cat"] + 0.2
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)  # words that span several batches
+    try:
+        parted = learning.year_vectors(spark.createDataFrame(lines, "year string, tokens array<string>")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(parted) == 22 and all(np.allclose(v[r.year, r.word], r.vector) for r in parted)
+    moved = {r.word: r.asDict() for r in learning.drift(vectors).collect()}
+    assert moved["mouse"]["rank"] == 1 and moved["cat"]["distance"] < 0.2 and moved["mouse"]["prev_year"] == "2001"
+
+
+def test_context_counts_match_a_plain_loop(spark):
+    lines = [("1", "a b a c d e f g".split()), ("1", "b a".split()), ("2", ["a"])]
+    expected = Counter()
+    for year, tokens in lines:
+        for i, j in combinations(range(len(tokens)), 2):
+            if j - i <= 3 and tokens[i] != tokens[j]:
+                expected.update([(year, tokens[i], tokens[j]), (year, tokens[j], tokens[i])])
+    found = learning.context_counts(spark.createDataFrame(lines, "year string, tokens array<string>"), 3)
+    assert rows(found) == sorted((*k, n) for k, n in expected.items())
