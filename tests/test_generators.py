@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from wordshift.operators import generate, tokens
+from wordshift.operators import generate, pairs, tokens
 from wordshift.operators.counts import count_by
 from tests.conftest import rows
 
@@ -56,6 +56,19 @@ def test_blocked_pairs_match_brute_force(spark):
             assert {(r.word_1, r.word_2): r["count"] for r in got.collect()} == brute_pairs(lists, keep_equal)
 
 
+def test_pairs_are_counted_without_shuffling_them(spark):
+    rng = random.Random(6)
+    lists = [[rng.choice(["a", "b", "c", "d,e", "d"]) for _ in range(rng.randint(0, 30))] for _ in range(30)]
+    lists += [lists[3], lists[3], []]
+    df = line_df(spark, lists)
+    for keep_equal in (False, True):
+        for share_pairs in (20, 1 << 23):  # many shares, and one for each group
+            counts = pairs.pair_counts(df, ["year"], keep_equal, share_pairs)
+            assert {(r.word_1, r.word_2): r["count"] for r in counts.collect()} == brute_pairs(lists, keep_equal)
+            plan = counts._jdf.queryExecution().executedPlan().toString()
+            assert not [line for line in plan.splitlines() if "Exchange" in line and "word_1" in line]
+
+
 def test_pair_law(spark):
     t = ["x", "y", "x", "z", "x", "y"]
     m = len(t)
