@@ -113,3 +113,13 @@ def test_cased_export_counts_equal_keys_together(spark, sf001, scratch):
     got = corpus.cased_pair_export(spark, sf001, f"{scratch}/cased")
     counts = corpus.cased_pair_counts(spark, sf001).selectExpr("concat_ws(',', word_1, word_2) AS key", "count").groupBy("key").sum("count")
     assert got.select("key", "count").exceptAll(counts).isEmpty() and got.count() == counts.count()
+
+
+def test_export_merges_equal_keys_without_shuffling_them(spark):
+    # comma words made up for the test: (aa,bb  cc) and (aa  bb,cc) give one key
+    df = spark.createDataFrame([(["aa,bb", "cc"],), (["aa", "bb,cc"],), (["x", "y", "z", "x"],)], "tokens ARRAY<STRING>")
+    keyed = corpus.joined_pair_counts(df, share_pairs=2)
+    assert {r.key: r["count"] for r in keyed.collect()} == {
+        "aa,bb,cc": 2, "x,y": 1, "x,z": 1, "x,x": 1, "y,z": 1, "y,x": 1, "z,x": 1}
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "key" in line]
