@@ -1,6 +1,7 @@
 """Yearly and corpus-wide counts and rankings on a three-file corpus."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,15 @@ def test_wide_trend_matrix_and_years(spark, top2):
     assert wide.columns == ["report_dir", "year", "decision + rules", "decision + trees", "support + vector"]
     assert [tuple(r)[1:] for r in wide.collect()] == [("2019", 2, 2, 0), ("2020", 0, 1, 1)]
     assert rows(reports.distinct_years(top2)) == [("2019",), ("2020",)]
+
+
+def test_pair_margins_need_no_pairs(spark):
+    from wordshift.plans.analysis import pair_margins
+
+    df = spark.createDataFrame([("y", t.split()) for t in ("a b a c a", "b b", "c", "a c b")], "year STRING, tokens ARRAY<STRING>")
+    first, second = Counter(), Counter()
+    for r in pairs.pair_counts(df, ["year"]).collect():
+        first[r.word_1] += r["count"]
+        second[r.word_2] += r["count"]
+    got = pair_margins(df).collect()
+    assert {r.word: (r.as_first, r.as_second) for r in got} == {w: (first[w], second[w]) for w in "abc"}
