@@ -128,3 +128,14 @@ def test_page_checks_and_quarantine_stay_in_step(spark, sf001, scratch, monkeypa
     for checkpoint in ("checkpoint", "another"):  # resumed, then started anew over the same store
         assert text(run(checkpoint)) == text(expected)
         assert rows(jobs.page_quarantine(spark, store_dir)) == rows(spark.read.parquet(f"{scratch}/quarantine"))
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    from wordshift.sources.tables import stream_table
+    from wordshift.streaming.sinks import run_to_end
+
+    spark.createDataFrame([("run_bigram_1", f"p{i}", 1, "a\t1") for i in range(4)], SCHEMAS["count_export_lines"]).repartition(
+        4, "part_file").write.parquet(f"{scratch}/count_export_lines.parquet")
+    sizes = []
+    run_to_end(stream_table(spark, scratch, "count_export_lines"), lambda batch, source: sizes.append(batch.count()), f"{scratch}/ck", "append")
+    assert sizes == [4]
