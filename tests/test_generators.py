@@ -98,3 +98,29 @@ def test_pagerank_local_and_distributed_agree(spark):
     # Two vertices, one edge x->y: y is dangling, so x = 0.15/2 + 0.85 * y / 2.
     x, y = local[("c", "x")], local[("c", "y")]
     assert abs(x - (0.075 + 0.425 * y)) < 1e-12 and abs(x + y - 1) < 1e-12
+
+
+def test_counter_in_small_steps(monkeypatch):
+    import numpy as np
+
+    from wordshift.operators import tally
+
+    monkeypatch.setattr(tally, "CHUNK", 5)  # one word's pairs span several steps
+    lines, weights = [[0, 1, 0, 2, 0, 1], [2], [1, 1, 0], [0, 2, 2, 1]], [1, 4, 3, 1]
+    for keep_equal in (False, True):
+        expected = Counter()
+        for line, weight in zip(lines, weights):
+            for i, a in enumerate(line):
+                for b in line[i + 1:]:
+                    if keep_equal or a != b:
+                        expected[3 * a + b] += weight
+        codes = np.array([w for line in lines for w in line], np.int32)
+        parts = tally.counted(codes, np.array([len(x) for x in lines]), np.array(weights), np.ones(len(codes), bool), 3, keep_equal)
+        got = [(int(k), int(n)) for keys, sums in parts for k, n in zip(keys, sums)]
+        assert got == sorted(expected.items())
+
+
+def test_shares_grow_with_the_corpus(spark):
+    df = line_df(spark, [[f"w{i}" for i in range(n, n + 40)] for n in range(50)])
+    shares = lambda **bounds: generate.shared_lines(df, ["year"], share_pairs=100, **bounds).agg(F.max("_shares")).first()[0]
+    assert shares() == 512 and shares(most_pairs=1 << 20) <= 16
