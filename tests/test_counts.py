@@ -150,3 +150,12 @@ def test_pair_margins_need_no_pairs(spark):
         second[r.word_2] += r["count"]
     got = pair_margins(df).collect()
     assert {r.word: (r.as_first, r.as_second) for r in got} == {w: (first[w], second[w]) for w in "abc"}
+
+
+def test_many_groups_are_ranked_without_joining_words(spark, monkeypatch):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(f"p{n % 9}", rng.choices("abcde", k=8)) for n in range(60)], "page STRING, tokens ARRAY<STRING>")
+    expected = rows(pairs.ordered_top(pairs.pair_counts(df, ["page"]), ["page"], 3))
+    monkeypatch.setattr(pairs, "MANY_GROUPS", 5)
+    monkeypatch.setattr(pairs, "word_square_sums", None)
+    assert rows(pairs.top_pairs(df, ("page",), 3)) == expected
