@@ -159,3 +159,15 @@ def test_many_groups_are_ranked_without_joining_words(spark, monkeypatch):
     monkeypatch.setattr(pairs, "MANY_GROUPS", 5)
     monkeypatch.setattr(pairs, "word_square_sums", None)
     assert rows(pairs.top_pairs(df, ("page",), 3)) == expected
+
+
+def test_both_orders_of_a_pair_make_one_edge(spark):
+    from wordshift.operators import graph
+    from wordshift.plans.analysis import undirected_weights
+
+    df = spark.createDataFrame([("y", t.split()) for t in ("a b a", "b a", "c b", "d e d")], "year STRING, tokens ARRAY<STRING>")
+    assert rows(undirected_weights(df, 2)) == [("y", "a", "b", 3), ("y", "d", "e", 2)]
+    # a task keeps one edge for each of the five words, not all ten
+    full = spark.createDataFrame([("y", a, b) for a in "abcde" for b in "abcde" if a < b], "year STRING, src STRING, dst STRING").coalesce(1)
+    assert graph.joining_edges(full, ["year"]).count() == 5
+    assert rows(graph.connected_components(full, ["year"])) == [("y", w, "a", 5) for w in "abcde"]
