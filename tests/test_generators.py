@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from wordshift.operators import generate, pairs, tokens
@@ -124,3 +125,19 @@ def test_shares_grow_with_the_corpus(spark):
     df = line_df(spark, [[f"w{i}" for i in range(n, n + 40)] for n in range(50)])
     shares = lambda **bounds: generate.shared_lines(df, ["year"], share_pairs=100, **bounds).agg(F.max("_shares")).first()[0]
     assert shares() == 512 and shares(most_pairs=1 << 20) <= 16
+
+
+@pytest.mark.parametrize("block_tokens", [1 << 21, 40])
+def test_word_rank_needs_no_pairs(spark, monkeypatch, block_tokens):
+    from wordshift.operators import graph, text_rank
+
+    rng = random.Random(4)
+    lines = [(y, [f"w{rng.randint(0, 30)}" for _ in range(rng.randint(0, 9))]) for y in ("a", "b") for _ in range(60)]
+    lines += [("a", ["w1", "w2", "w1"])] * 3 + [("b", ["last", "last"]), ("c", ["x", "y"]), ("d", ["x", "x"])]
+    df = spark.createDataFrame(lines, "year STRING, tokens ARRAY<STRING>")
+    edges = pairs.pair_counts(df, ["year"]).selectExpr("year", "word_1 AS src", "word_2 AS dst", "double(count) AS weight")
+    expected = {(r.year, r.word): r.score for r in graph.pagerank(edges, ["year"]).collect()}
+    monkeypatch.setattr(pairs, "pair_counts", None)
+    found = {(r.year, r.word): r.score for r in text_rank.word_rank(df, ["year"], block_tokens=block_tokens).collect()}
+    assert found.keys() == expected.keys()
+    assert all(abs(found[k] - expected[k]) <= 1e-4 * expected[k] for k in expected)
