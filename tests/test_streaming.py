@@ -95,6 +95,9 @@ def test_yearly_top_pairs_stream_over_many_batches(spark, sf001, scratch):
                                ["year"])
     expected = pairs.ordered_top(counts, ["year"], 3)
     assert rows(got) == rows(expected)
+    # what is stored grows with the text, not with its pairs
+    stored = spark.read.parquet(*[f"{scratch}/top_store/{t}" for t in os.listdir(f"{scratch}/top_store") if t not in ("_batches", "paths", "top")])
+    assert stored.count() < counts.count() / 10
     folders = sorted(d for d in os.listdir(csv_dir) if d.startswith("report_year="))
     assert len(folders) == expected.select("year").distinct().count()
     for d in folders:
