@@ -63,7 +63,8 @@ def test_incremental_counts_are_idempotent(spark, sf001, scratch):
     stop = ["and", "of", "the"]
     store_dir = f"{scratch}/inc"
     first = texts.orderBy("uploaded_at").limit(10)
-    streams.add_article_files(spark, first, stop, store_dir)
+    once = streams.add_article_files(spark, first, stop, store_dir)
+    assert "Exchange" not in once._jdf.queryExecution().toString()  # counts of one batch are final
     streams.add_article_files(spark, first, stop, store_dir)
     got = streams.add_article_files(spark, texts, stop, store_dir)
     expected = pairs.pair_counts(tokens.pairs_tokens(split_lines(with_year(texts).where("year is not null")), stop),
