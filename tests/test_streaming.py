@@ -143,3 +143,17 @@ def test_small_files_share_a_batch(spark, scratch):
     sizes = []
     run_to_end(stream_table(spark, scratch, "count_export_lines"), lambda batch, source: sizes.append(batch.count()), f"{scratch}/ck", "append")
     assert sizes == [4]
+
+
+def test_manifest_and_totals_keep_no_state_of_all_keys(spark, scratch):
+    lines = [("run_bigram_1", "p", n, line) for n, line in enumerate(["a,b\t2", "a,b\t3", "c,d\t1", "broken"])]
+    times = [(r, 1, f"2015-01-1{r} 00:00:00") for r in (3, 2, 5)]
+    for n in range(2):  # two batches with the same keys
+        spark.createDataFrame(lines, SCHEMAS["count_export_lines"]).coalesce(1).write.parquet(f"{scratch}/lines/part={n}")
+        spark.createDataFrame(times[n:], "rev_id long, page_id long, t string").selectExpr("rev_id", "page_id", "CAST(t AS timestamp_ntz) AS ts").coalesce(1).write.parquet(f"{scratch}/log/part={n}")
+    for checkpoint in ("one", "two"):  # the second stream starts anew over the same store
+        totals = jobs.count_totals_stream(stream_of(spark, f"{scratch}/lines", "count_export_lines"), f"{scratch}/totals", f"{scratch}/{checkpoint}-totals")
+        assert rows(totals, "key", "total") == [("a,b", 10), ("c,d", 2)]
+        manifest = jobs.revision_manifest_stream(stream_of(spark, f"{scratch}/log", "revision_log"), f"{scratch}/manifest", f"{scratch}/{checkpoint}-manifest")
+        assert rows(manifest, "page_id", "rev_id") == [(1, 2)]
+        assert not os.path.exists(f"{scratch}/{checkpoint}-totals/state") and not os.path.exists(f"{scratch}/{checkpoint}-manifest/state")
