@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from wordshift.plans import changes, corpus, learning
+from wordshift.plans import analysis, changes, corpus, learning
 from tests.conftest import rows
 
 YEARS = {"2010": "tea leaf tea pot\n", "2011": "tea leaf cup\ntea cup\n", "2013": "pot pot sun\n", "12": "odd year\n"}
@@ -100,3 +100,21 @@ def test_context_counts_match_a_plain_loop(spark):
                 expected.update([(year, tokens[i], tokens[j]), (year, tokens[j], tokens[i])])
     found = learning.context_counts(spark.createDataFrame(lines, "year string, tokens array<string>"), 3)
     assert rows(found) == sorted((*k, n) for k, n in expected.items())
+
+
+def test_leading_pairs_come_with_ties_and_sizes(spark):
+    from wordshift.operators import pairs
+
+    lines = spark.createDataFrame([("y", ["a", "b"])] * 3 + [("y", ["a", "c"]), ("y", ["c", "d"]), ("y", ["a", "b", "c"])], "year string, tokens array<string>")
+    found = pairs.pair_counts(lines, ["year"], top=2, sizes=True).collect()
+    assert sorted(tuple(r)[1:4] for r in found if r.word_1) == [("a", "b", 4), ("a", "c", 2)]
+    assert sorted((r["count"], r.pairs) for r in found if not r.word_1) == [(1, 2), (2, 1), (4, 1)]
+    found = pairs.pair_counts(lines, ["year"], top=3, sizes=True).where("word_1 IS NOT NULL")
+    assert found.count() == 4  # two pairs share the third place
+
+
+def test_distinct_pairs_are_sketched_from_counted_pairs(spark, folder):
+    found = analysis.approx_distinct_pairs_by_year(spark, folder)
+    exact = corpus.yearly_pair_counts(spark, folder).groupBy("year").agg({"word_1": "count", "count": "sum"})
+    assert rows(found) == sorted(map(tuple, exact.select("year", "count(word_1)", "sum(count)").collect()))
+    assert "MapInArrow" in found._jdf.queryExecution().toString()
