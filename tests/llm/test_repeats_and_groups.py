@@ -102,3 +102,14 @@ def test_empty_tables_give_no_rows(spark):
 def test_subsets_are_named_while_they_cost_less():
     assert similar_texts.boundary(85) == 13
     assert similar_texts.boundary(80) == 9
+
+
+def test_more_text_goes_to_more_tasks(spark, monkeypatch):
+    texts = made_up_texts()
+    df = spark.createDataFrame(rows_of(texts), SCHEMA)
+    few = similar_texts._parts(df)
+    monkeypatch.setattr(similar_texts, "TASK_BYTES", 4000)
+    monkeypatch.setattr(similar_texts, "HELD", 500)
+    assert similar_texts._parts(df) > few
+    found = similar_texts.group(df, words=4, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, 4, 85)
