@@ -100,6 +100,13 @@ def test_context_counts_match_a_plain_loop(spark):
                 expected.update([(year, tokens[i], tokens[j]), (year, tokens[j], tokens[i])])
     found = learning.context_counts(spark.createDataFrame(lines, "year string, tokens array<string>"), 3)
     assert rows(found) == sorted((*k, n) for k, n in expected.items())
+    for reach, share_pairs in ((3, 4), (1, 3)):  # years that are divided by word
+        near = {k: n for k, n in expected.items()} if reach == 3 else Counter(
+            (y, *p) for y, t in lines for a, b in zip(t, t[1:]) if a != b for p in ((a, b), (b, a)))
+        parted = learning.context_counts(spark.createDataFrame(lines, "year string, tokens array<string>"), reach, share_pairs)
+        assert rows(parted) == sorted((*k, n) for k, n in near.items())
+        plan = parted._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1 and "Aggregate" not in plan  # lines are shuffled, pairs are not
 
 
 def test_leading_pairs_come_with_ties_and_sizes(spark):
