@@ -157,3 +157,18 @@ def test_manifest_and_totals_keep_no_state_of_all_keys(spark, scratch):
         manifest = jobs.revision_manifest_stream(stream_of(spark, f"{scratch}/log", "revision_log"), f"{scratch}/manifest", f"{scratch}/{checkpoint}-manifest")
         assert rows(manifest, "page_id", "rev_id") == [(1, 2)]
         assert not os.path.exists(f"{scratch}/{checkpoint}-totals/state") and not os.path.exists(f"{scratch}/{checkpoint}-manifest/state")
+
+
+def test_articles_are_appended_and_settled_over_all_batches(spark, sf001, scratch):
+    """Made-up downloads: revisions 1 and 2 share a name until revision 1 is fetched again and dated anew."""
+    page = lambda day: (f'<html><head><title>Tea</title></head><body><div id="mw-content-text"><div class="mw-parser-output"><p>Text {day}</p></div></div>'
+                        f'<ul><li id="footer-info-lastmod">This page was last edited on {day} March 2019</li></ul></body></html>').encode()
+    downloads = [[(1, 1, "b.html", 5), (2, 2, "a.html", 5)], [(3, 1, "b.html", 6)]]
+    for n, batch in enumerate(downloads):
+        made = [(f, r, 1, "", name, f"2026-01-0{f}", 200, page(day)) for f, r, name, day in batch]
+        spark.createDataFrame(made, "fetch_id long, rev_id long, page_id long, url string, file_name string, t string, status int, html binary").selectExpr(
+            "fetch_id", "rev_id", "page_id", "url", "file_name", "CAST(t AS timestamp_ntz) AS fetched_at", "status", "html").coalesce(1).write.parquet(f"{scratch}/pages/n={n}")
+    got = jobs.article_build_stream(stream_of(spark, f"{scratch}/pages", "page_fetches"), f"{scratch}/store", f"{scratch}/ck")
+    assert rows(got, "name", "fetch_id") == [("article_Tea_2019_3_5.txt", 2), ("article_Tea_2019_3_6.txt", 3)]
+    sizes = sorted(spark.read.parquet(f"{scratch}/store/articles/batch={n}").count() for n in (0, 1))
+    assert sizes == [1, 2]  # no batch writes the articles of another again
