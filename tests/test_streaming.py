@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wordshift.operators import pairs, revisions as R, tokens
 from wordshift.operators.lines import split_lines, with_year
 from wordshift.plans import streams
+from wordshift.plans.pages import extraction_checks
 from wordshift.sources.tables import SCHEMAS
 from wordshift.streaming import jobs
 from tests.conftest import rows
@@ -172,3 +173,15 @@ def test_articles_are_appended_and_settled_over_all_batches(spark, sf001, scratc
     assert rows(got, "name", "fetch_id") == [("article_Tea_2019_3_5.txt", 2), ("article_Tea_2019_3_6.txt", 3)]
     sizes = sorted(spark.read.parquet(f"{scratch}/store/articles/batch={n}").count() for n in (0, 1))
     assert sizes == [1, 2]  # no batch writes the articles of another again
+
+
+def test_page_checks_move_no_pages_between_tasks(spark, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "extraction_checks", lambda fetches: seen.append(fetches) or extraction_checks(fetches))
+    # made-up downloads, one of them delivered twice
+    made = spark.createDataFrame([(n % 9, 1, 1, "", "a.html", 503) for n in range(10)], "fetch_id long, rev_id long, page_id long, url string, file_name string, status int")
+    made.selectExpr("fetch_id", "rev_id", "page_id", "url", "file_name", "TIMESTAMP_NTZ'2026-01-01 00:00:00' AS fetched_at", "status", "CAST(NULL AS binary) AS html").coalesce(1).write.parquet(f"{scratch}/pages/n=0")
+    got = jobs.page_checks_stream(stream_of(spark, f"{scratch}/pages", "page_fetches"), f"{scratch}/store", f"{scratch}/ck")
+    assert rows(got, "fetch_id") == [(n,) for n in range(9)]
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan and seen[0].rdd.getNumPartitions() >= 4
